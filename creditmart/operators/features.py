@@ -21,17 +21,18 @@ from creditmart.operators.schema import (
 )
 
 
-def clean_feed(df: DataFrame, rule: NumericRule) -> DataFrame:
+def clean_feed(df: DataFrame, rule: NumericRule, keep: Sequence[str] = ()) -> DataFrame:
     """Clean every text column and read the rule's columns as numbers.
 
     Two projections: first control characters, debris and whitespace; then underscore
     padding and, for numeric columns, number reading. The customer ID is cleaned like any
-    other text. Rows are not de-duplicated here.
+    other text; columns named in ``keep`` pass through untouched. Rows are not
+    de-duplicated here.
     """
     df = standardize_keys(normalize_snapshot(df))
-    texts = set(string_columns(df))
+    texts = set(string_columns(df)) - set(keep)
     scrubbed = df.select(*[scrub_text(c).alias(c) if c in texts else F.col(c) for c in df.columns])
-    numeric = set(rule.columns(df.columns))
+    numeric = set(rule.columns([c for c in df.columns if c not in keep]))
 
     def second_step(c: str):
         if c in numeric:

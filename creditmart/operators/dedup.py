@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 
 def _descending(df: DataFrame, name: str) -> Column:
@@ -22,6 +22,8 @@ def _descending(df: DataFrame, name: str) -> Column:
         return -F.col(name).cast("double")
     if isinstance(dtype, DateType):
         return -F.unix_date(F.col(name))
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return -F.unix_micros(F.col(name).cast("timestamp"))
     raise TypeError(f"descending order on {dtype.simpleString()} column {name!r} is not supported")
 
 

@@ -36,12 +36,16 @@ _LEDGER_COLS = (
 )
 _MONEY = ["loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance"]
 
-_TYPED_LEDGER = f"""
+def _typed(table: str, extras: str = "") -> str:
+    return f"""
   SELECT loan_id, Customer_ID, {_ymd('loan_start_date')} AS loan_start_date, tenure, installment_num,
-         {', '.join(f'CAST({m} AS FLOAT) AS {m}' for m in _MONEY)}, sd AS snapshot_date
-  FROM (SELECT *, {_bronze_date('snapshot_date')} AS sd FROM loan_ledger) WHERE sd IS NOT NULL
+         {', '.join(f'CAST({m} AS FLOAT) AS {m}' for m in _MONEY)}, sd AS snapshot_date{extras}
+  FROM (SELECT *, {_bronze_date('snapshot_date')} AS sd FROM {table}) WHERE sd IS NOT NULL
 """
 
+
+_TYPED_LEDGER = _typed("loan_ledger")
+
 _SILVER_TAIL = """
   SELECT *, CASE WHEN overdue_amt > 0 THEN CAST(snapshot_date - first_missed_date AS INTEGER) ELSE 0 END AS dpd
   FROM (
@@ -356,3 +360,58 @@ SELECT loan_id, snapshot_date, overdue_amt,
 FROM pairs
 WHERE incomplete OR abs(CAST(overdue_amt AS DOUBLE)
       - (CAST(prev_overdue AS DOUBLE) + CAST(due_amt AS DOUBLE) - CAST(paid_amt AS DOUBLE))) > 0.01"""
+
+
+# Corrections typed and derived by the silver rules, keeping arrival time and batch.
+RESTATED_CTE = "restated AS (" + _SILVER_TAIL.format(
+    inner=f"""
+      SELECT *, installment_num AS mob,
+             CASE WHEN due_amt IS NULL OR due_amt = 0 THEN 0
+                  ELSE TRY_CAST(ceil(CAST(overdue_amt AS DOUBLE) / CAST(due_amt AS DOUBLE)) AS INTEGER)
+             END AS installments_missed
+      FROM ({_typed("ledger_restatements", ", received_at, batch_id")})"""
+) + ")"
+
+_TIE_BREAK = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in [
+        "Customer_ID", "loan_start_date", "tenure", "installment_num", *_MONEY, "mob",
+        "installments_missed", "first_missed_date", "dpd", "batch_id",
+    ]
+)
+
+LATEST_CTE = f"""latest AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY loan_id, snapshot_date
+                                 ORDER BY received_at DESC NULLS LAST, {_TIE_BREAK}) AS _rn
+    FROM restated) WHERE _rn = 1)"""
+
+MERGED_CTE = f"""merged AS (
+  SELECT {_SILVER_COLS} FROM silver_loans s
+  WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.loan_id = s.loan_id AND l.snapshot_date = s.snapshot_date)
+  UNION ALL
+  SELECT {_SILVER_COLS} FROM latest)"""
+
+RESTATEMENT_MERGE_SQL = f"WITH {SILVER_LOANS_CTE}, {RESTATED_CTE}, {LATEST_CTE}, {MERGED_CTE} SELECT * FROM merged"
+
+RESTATED_LABEL_REFRESH_SQL = f"""WITH {SILVER_LOANS_CTE}, {RESTATED_CTE}, {LATEST_CTE}, {MERGED_CTE}
+SELECT loan_id, Customer_ID, CASE WHEN dpd >= 30 THEN 1 ELSE 0 END AS label, '30dpd_6mob' AS label_def, snapshot_date
+FROM merged WHERE mob = 6"""
+
+LABEL_CHANGES_SQL = f"""WITH {SILVER_LOANS_CTE}, {LABEL_STORE_CTE}, {RESTATED_CTE}, {LATEST_CTE}, {MERGED_CTE},
+old AS (SELECT loan_id, snapshot_date, max(label) AS old_label FROM label_store GROUP BY ALL),
+new AS (SELECT loan_id, snapshot_date, max(CASE WHEN dpd >= 30 THEN 1 ELSE 0 END) AS new_label
+        FROM merged WHERE mob = 6 GROUP BY ALL)
+SELECT coalesce(o.loan_id, n.loan_id) AS loan_id, coalesce(o.snapshot_date, n.snapshot_date) AS snapshot_date,
+       '30dpd_6mob' AS label_def, o.old_label, n.new_label
+FROM old o FULL OUTER JOIN new n ON o.loan_id = n.loan_id AND o.snapshot_date = n.snapshot_date
+WHERE o.old_label IS DISTINCT FROM n.new_label"""
+
+RESTATEMENT_LAG_PROFILE_SQL = f"""WITH r AS (
+  SELECT {_bronze_date('snapshot_date')} AS snapshot_date,
+         CAST(CAST(received_at AT TIME ZONE 'UTC' AS DATE) - {_bronze_date('snapshot_date')} AS INTEGER) AS lag_days
+  FROM ledger_restatements)
+SELECT snapshot_date, count(*) AS rows, min(lag_days) AS min_lag,
+       CAST(quantile_disc(lag_days, 0.5) AS INTEGER) AS median_lag, max(lag_days) AS max_lag,
+       count(*) FILTER (WHERE lag_days > 90) AS over_90
+FROM r WHERE snapshot_date IS NOT NULL GROUP BY snapshot_date"""

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from creditmart.functions.credit import dpd_flag
 from creditmart.functions.dates import is_month_start
 
-_by_loan = Window.partitionBy("loan_id").orderBy("snapshot_date")
+
+def _by_loan():
+    return Window.partitionBy("loan_id").orderBy("snapshot_date")
 
 
 def _sum_double(c: str):
@@ -71,8 +73,8 @@ def roll_rate_matrix(status: DataFrame) -> DataFrame:
     pairs = status.select(
         "snapshot_date",
         F.col("dpd_bucket").alias("to_bucket"),
-        F.lag("dpd_bucket").over(_by_loan).alias("from_bucket"),
-        F.lag("snapshot_date").over(_by_loan).alias("_prev"),
+        F.lag("dpd_bucket").over(_by_loan()).alias("from_bucket"),
+        F.lag("snapshot_date").over(_by_loan()).alias("_prev"),
     ).where(F.col("_prev") == F.add_months("snapshot_date", -1))
     counts = pairs.groupBy("snapshot_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
     per_from = Window.partitionBy("snapshot_date", "from_bucket")
@@ -144,9 +146,9 @@ def cure_events(status: DataFrame, dpd: int = 30) -> DataFrame:
         "loan_id",
         "snapshot_date",
         "dpd",
-        F.lag("snapshot_date").over(_by_loan).alias("_prev"),
-        F.lag("dpd").over(_by_loan).alias("previous_dpd"),
-        F.lag("overdue_amt").over(_by_loan).alias("previous_overdue"),
+        F.lag("snapshot_date").over(_by_loan()).alias("_prev"),
+        F.lag("dpd").over(_by_loan()).alias("previous_dpd"),
+        F.lag("overdue_amt").over(_by_loan()).alias("previous_overdue"),
     )
     return s.where(
         (F.col("_prev") == F.add_months("snapshot_date", -1))
@@ -178,8 +180,8 @@ def arrears_reconciliation(silver: DataFrame, tolerance: float = 0.01) -> DataFr
         "overdue_amt",
         "due_amt",
         "paid_amt",
-        F.lag("snapshot_date").over(_by_loan).alias("_prev"),
-        F.lag("overdue_amt").over(_by_loan).alias("_prev_overdue"),
+        F.lag("snapshot_date").over(_by_loan()).alias("_prev"),
+        F.lag("overdue_amt").over(_by_loan()).alias("_prev_overdue"),
     ).where(F.col("_prev") == F.add_months("snapshot_date", -1))
     expected = (
         F.col("_prev_overdue").cast("double") + F.col("due_amt").cast("double") - F.col("paid_amt").cast("double")

@@ -76,7 +76,10 @@ def ingest_bronze(source: DataFrame, path: str, months: list[date]) -> dict:
     normalized = normalized.observe(obs, *[c.alias(n) for n, c in led.bronze_metrics().items()])
     kept = normalized.where(F.col("snapshot_date").isin(list(months)))
     result = write_partitions(kept, path, months)
-    result.update(obs.get)
+    try:
+        result.update(obs.get)
+    except Exception:
+        result["unparseable_dates"] = None
     return result
 
 

@@ -70,10 +70,11 @@ def write_partitions(
         result = dict(obs.get)
         written = {tuple(r) for r in result.pop("_partitions")}
     except Exception:
-        # Observed metrics can be missing when a write produces no rows; read the written
-        # partition values back instead (partition-pruned, partition columns only).
+        # Adaptive execution drops the metrics node when it finds the shuffle empty, and the
+        # observation then has no values. Recompute the partitions the input holds instead
+        # (an extra pass on this path only).
         result = {}
-        written = _written_partitions(spark, path, partition_by, df.schema, list(requested))
+        written = {tuple(r) for r in df.select(*partition_by).distinct().collect()}
     emptied = []
     file_schema = StructType([f for f in df.schema.fields if f.name not in partition_by])
     for part in requested:
@@ -92,20 +93,6 @@ def write_partitions(
     return result
 
 
-def _written_partitions(spark: SparkSession, path: str, partition_by: list[str], schema: StructType, requested: list) -> set:
-    if not requested or not path_exists(spark, path):
-        return set()
-    keys = [_as_tuple(p) for p in requested]
-    table = spark.read.schema(schema).parquet(path)
-    cond = F.lit(False)
-    for key in keys:
-        match = F.lit(True)
-        for c, v in zip(partition_by, key):
-            match = match & (F.col(c) == F.lit(v))
-        cond = cond | match
-    return {tuple(r) for r in table.where(cond).select(*partition_by).distinct().collect()}
-
-
 MANIFEST = "_completed"
 
 

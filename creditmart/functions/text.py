@@ -42,11 +42,13 @@ def scrub_text(text: Column | str, debris: tuple[str, ...] = DEFAULT_DEBRIS) ->
 
 def normalize_underscores(text: Column | str, suffix: str = "_p") -> Column:
     """Collapse '_' runs, strip '_' at both ends, drop one trailing ``suffix``; '' -> NULL."""
-    x = F.regexp_replace(_as_column(text).cast("string"), "_+", "_")
+    t = _as_column(text).cast("string")
+    x = F.regexp_replace(t, "_+", "_")
     x = F.regexp_replace(x, "^_+|_+$", "")
     if suffix:
         x = F.regexp_replace(x, re.escape(suffix) + "$", "")
-    return empty_to_null(x)
+    # Text without '_' passes the three patterns unchanged; skip them for it.
+    return empty_to_null(F.when(t.contains("_"), x).otherwise(t))
 
 
 def clean_text(text: Column | str) -> Column:

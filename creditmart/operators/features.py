@@ -24,8 +24,8 @@ from creditmart.operators.schema import (
 def clean_feed(df: DataFrame, rule: NumericRule, keep: Sequence[str] = ()) -> DataFrame:
     """Clean every text column and read the rule's columns as numbers.
 
-    Two projections: first control characters, debris and whitespace; then underscore
-    padding and, for numeric columns, number reading. The customer ID is cleaned like any
+    Three projections: control characters, debris and whitespace; underscore padding;
+    number reading for the rule's columns. The customer ID is cleaned like any
     other text; columns named in ``keep`` pass through untouched. Rows are not
     de-duplicated here.
     """
@@ -33,16 +33,12 @@ def clean_feed(df: DataFrame, rule: NumericRule, keep: Sequence[str] = ()) -> Da
     texts = set(string_columns(df)) - set(keep)
     scrubbed = df.select(*[scrub_text(c).alias(c) if c in texts else F.col(c) for c in df.columns])
     numeric = set(rule.columns([c for c in df.columns if c not in keep]))
-
-    def second_step(c: str):
-        if c in numeric:
-            base = normalize_underscores(c) if c in texts else F.col(c)
-            return parse_numeric_text(base, "double").alias(c)
-        if c in texts:
-            return normalize_underscores(c).alias(c)
-        return F.col(c)
-
-    return scrubbed.select(*[second_step(c) for c in df.columns])
+    # One projection per step: each step's result is a column the next step reads, so no
+    # regex chain is repeated inside a nested expression.
+    unpadded = scrubbed.select(*[normalize_underscores(c).alias(c) if c in texts else F.col(c) for c in df.columns])
+    return unpadded.select(
+        *[parse_numeric_text(c, "double").alias(c) if c in numeric else F.col(c) for c in df.columns]
+    )
 
 
 def silver_feed(df: DataFrame, rule: NumericRule) -> DataFrame:

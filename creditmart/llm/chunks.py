@@ -12,7 +12,7 @@ import pyarrow as pa
 LONE_SPACE = re.compile(r"(?<=\S)(?=[ \n]\S)")
 WIDE_SPACE = re.compile(r"\s[ \n]|[ \n]\s")
 #: Chunks whose ids a task remembers, and characters it encodes at a time.
-REMEMBERED, CHARS_AT_ONCE = 1_000_000, 16_000_000
+REMEMBERED, CHARS_AT_ONCE = 1_000_000, 6_000_000
 
 
 def chunks_of(text: str | None) -> list[str]:

@@ -138,24 +138,23 @@ def fingerprint_documents(docs: DataFrame, text: str = "text", keep: list[str] |
 def group_by_fingerprint(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """Groups of fingerprints that are alike, as (``fingerprint``, ``alike``).
 
-    Fingerprints that agree on a band are compared as a whole with the smallest one of that
-    band; ``alike`` is the smallest fingerprint that such links lead to. Works on distinct
-    fingerprints, so copies of a text cost nothing; a null fingerprint is in no group.
+    Fingerprints that agree on a band are compared as a whole with the first one of that band,
+    and links of ``least`` likeness or more make groups; ``alike`` numbers them. Works on
+    distinct fingerprints, so copies of a text cost nothing; a null one is in no group.
     """
     distinct = prints.select("fingerprint").where("fingerprint is not null").distinct()
-    band = F.explode(F.sequence(F.lit(0), F.lit(PLACES // BAND - 1)))
-    banded = distinct.select("fingerprint", band.alias("band")).select(
-        "fingerprint", "band", F.substring("fingerprint", F.col("band") * BAND + 1, F.lit(BAND)).alias("digits")
-    )
-    shared = banded.groupBy("band", "digits").agg(F.min("fingerprint").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(shared, ["band", "digits"]).where("fingerprint > first").select("fingerprint", "first").distinct()
-    different = F.length(F.translate(_differences("fingerprint", "first"), "0", ""))
-    equal = (PLACES - different) / PLACES
-    links = pairs.where((equal - 1 / 16) * 16 / 15 >= least)
-    found = connected_components(links.select(F.col("fingerprint").alias("a"), F.col("first").alias("b")))
-    return distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component", "fingerprint").alias("alike")
-    )
+    nodes = distinct.select(F.xxhash64("fingerprint").alias("node"), "fingerprint")
+    band = F.explode(F.sequence(F.lit(0), F.lit(PLACES // BAND - 1))).alias("band")
+    digits = F.substring("fingerprint", F.col("band") * BAND + 1, F.lit(BAND))
+    banded = nodes.select("node", "fingerprint", band).select("node", F.xxhash64("band", digits).alias("band"))
+    banded = banded.repartition("band")  # once, for the count and for the join
+    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
+    pairs = banded.join(shared, "band").where("node > first").select("node", "first").distinct()
+    firsts = nodes.select(F.col("node").alias("first"), F.col("fingerprint").alias("other"))
+    equal = 1 - F.length(F.translate(_differences("fingerprint", "other"), "0", "")) / PLACES
+    links = pairs.join(nodes, "node").join(firsts, "first").where((equal - 1 / 16) * 16 / 15 >= least)
+    found = connected_components(links.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    return nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("alike"))
 
 
 def _differences(a: str, b: str) -> F.Column:

@@ -123,7 +123,9 @@ def find_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 def _families(classes: DataFrame) -> DataFrame:
     """Candidate families: documents connected by equal band keys, as (``node``, ``family``)."""
-    keyed = classes.select("node", F.explode("bands").alias("band"))
+    # Dealt out once by band, for the count and for the join: each row is two numbers, and
+    # both only stream through them, so a crowded band needs time but no memory.
+    keyed = classes.select("node", F.explode("bands").alias("band")).repartition("band")
     shared = keyed.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
     found = connected_components(keyed.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b")))
     members = found.select("node", F.col("component").alias("family"))

@@ -153,12 +153,13 @@ class BytePairEncoder(ChunkEncoder):
         self.ranks = load_ranks(path)
         self.pattern = regex.compile(SPLIT_PATTERN)
 
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def learn(self, texts: list[list[str]]) -> None:
+        chunks = list(set().union(*texts).difference(self.known))
         split = self.pattern.findall
         pieces = [split(chunk) for chunk in chunks]
         words = list(set().union(*pieces))
         merged = dict(zip(words, replay_merges([w.encode("utf-8", "replace") for w in words], self.ranks), strict=True))
-        return [b"".join(map(merged.__getitem__, own)) for own in pieces]
+        self.known.update((chunk, b"".join(map(merged.__getitem__, own))) for chunk, own in zip(chunks, pieces, strict=True))
 
 
 @lru_cache(maxsize=2)

@@ -10,7 +10,8 @@ import pyarrow as pa
 #: Places where word-level tokenizers always split: before a lone space or line end between
 #: other characters. Wider white space is left whole.
 LONE_SPACE = re.compile(r"(?<=\S)(?=[ \n]\S)")
-WIDE_SPACE = re.compile(r"\s[ \n]|[ \n]\s")
+WIDE_SPACE = ("  ", "\n\n", " \n", "\n ")
+OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Chunks whose ids a task remembers, and characters it encodes at a time.
 REMEMBERED, CHARS_AT_ONCE = 1_000_000, 6_000_000
 
@@ -19,7 +20,7 @@ def chunks_of(text: str | None) -> list[str]:
     """Cut a text into chunks that are tokenized apart: words with the space before them."""
     if not text:
         return []
-    if WIDE_SPACE.search(text):
+    if any(wide in text for wide in WIDE_SPACE) or OTHER_SPACE.search(text):
         return LONE_SPACE.split(text)
     chunks: list[str] = []
     for line in text.split("\n"):
@@ -30,13 +31,13 @@ def chunks_of(text: str | None) -> list[str]:
 
 
 class ChunkEncoder:
-    """Turns texts into ids; subclasses say how a set of new chunks is encoded."""
+    """Turns texts into ids, looking each chunk up among those it knows."""
 
     def __init__(self) -> None:
         self.known: dict[str, bytes] = {}
 
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk as 32-bit integers."""
+    def learn(self, texts: list[list[str]]) -> None:
+        """Make sure that the chunks of some texts can be looked up."""
         raise NotImplementedError
 
     def encode_bytes(self, texts: list[str | None]) -> list[bytes]:
@@ -49,8 +50,7 @@ class ChunkEncoder:
                 chunks = [chunks_of(t) for t in texts[at : i + 1]]
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
-                new = list(set().union(*chunks).difference(self.known))
-                self.known.update(zip(new, self.encode_chunks(new), strict=True))
+                self.learn(chunks)
                 done += [b"".join(map(self.known.__getitem__, own)) for own in chunks]
                 at, size = i + 1, 0
         return done

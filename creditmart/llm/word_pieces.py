@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 from creditmart.llm.chunks import ChunkEncoder
 
 
+class LearnedOnSight(dict):
+    """A dictionary that works out a missing value once."""
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        super().__init__()
+        self.work_out = work_out
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.work_out(key)
+        return value
+
+
 class WordPieceEncoder(ChunkEncoder):
     """Encodes texts with the library's normalizer, splitter and model, each distinct word once.
 
@@ -23,18 +36,21 @@ class WordPieceEncoder(ChunkEncoder):
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.tokenize = tokenizer.model.tokenize
         self.vocabulary = tokenizer.get_vocab_size()
-        self.words: dict[str, bytes] = {}
+        self.known = LearnedOnSight(self._chunk)
+        self.words = LearnedOnSight(self._word)
 
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+    def learn(self, texts: list[list[str]]) -> None:
         if not self.known:
             self.words.clear()
-        return [b"".join([self._word(word) for word, _ in self.split(self.normalize(c))]) for c in chunks]
+
+    def _chunk(self, chunk: str) -> bytes:
+        # A comma or full stop after a letter or digit always stands apart.
+        if chunk[-1:] in (",", ".") and chunk[-2:-1].isalnum():
+            return self.known[chunk[:-1]] + self.known[chunk[-1]]
+        return b"".join([self.words[word] for word, _ in self.split(self.normalize(chunk))])
 
     def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            ids = self.words[word] = np.array([t.id for t in self.tokenize(word)], np.uint32).tobytes()
-        return ids
+        return array("I", [token.id for token in self.tokenize(word)]).tobytes()
 
 
 @lru_cache(maxsize=2)

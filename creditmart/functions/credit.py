@@ -48,10 +48,12 @@ def first_missed_date(
 ) -> Column:
     """Snapshot date minus the missed count in calendar months, when the count is positive.
 
-    ``add_months`` clamps the day to the end of the target month.
+    ``add_months`` clamps the day to the end of the target month. Arrears so large beside the
+    installment that the date would lie before year 1 give NULL; days past due are then
+    unknown too, and the loan counts as not past the threshold.
     """
-    n = _as_column(installments_missed)
-    return F.when(n > 0, F.add_months(_as_column(snapshot_date), -n))
+    n, snapshot = _as_column(installments_missed), _as_column(snapshot_date)
+    return F.when((n > 0) & (n < 12 * (F.year(snapshot) - 1)), F.add_months(snapshot, -n))
 
 
 def days_past_due(

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 DEFAULT_DEBRIS = ("\u00c2", "\u00ef\u00bb\u00bf", "\u00a0")
 
 
+# Printable ASCII without a space or underscore: every cleaning step leaves such text as it is.
+PLAIN_TEXT = r"^[!-^`-~]+\z"
+
+
 def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -52,8 +56,14 @@ def normalize_underscores(text: Column | str, suffix: str = "_p") -> Column:
 
 
 def clean_text(text: Column | str) -> Column:
-    """Both cleaning steps in order: ``scrub_text`` then ``normalize_underscores``."""
-    return normalize_underscores(scrub_text(text))
+    """Both cleaning steps in order: ``scrub_text`` then ``normalize_underscores``.
+
+    Most values of a feed are plain and skip all patterns.
+    """
+    t = _as_column(text).cast("string")
+    # An array of one hands the scrubbed text on, so it is worked out once.
+    cleaned = F.transform(F.array(scrub_text(t)), lambda x: normalize_underscores(x))[0]
+    return F.when(t.rlike(PLAIN_TEXT), t).otherwise(cleaned)
 
 
 def parse_numeric_text(text: Column | str, to: str = "double") -> Column:
@@ -63,9 +73,10 @@ def parse_numeric_text(text: Column | str, to: str = "double") -> Column:
     check. For ``to="int"`` a trailing '.digits' is cut first, so '12.7' reads 12, while
     '1e3' stays NULL.
     """
-    x = empty_to_null(F.regexp_replace(_as_column(text).cast("string"), r"[%$,\s]+", ""))
+    t = _as_column(text).cast("string")
+    x = empty_to_null(F.regexp_replace(t, r"[%$,\s]+", ""))
     if to == "double":
-        return x.try_cast("double")
+        return F.coalesce(t.try_cast("double"), x.try_cast("double"))  # plain numbers need no clean-up
     if to == "int":
         return F.regexp_replace(x, r"^([+-]?[0-9]+)\.[0-9]*$", "$1").try_cast("int")
     raise ValueError(f"unsupported numeric type {to!r}")

@@ -44,21 +44,19 @@ def pick_first(
     order = list(order) if order is not None else []
     ordered = {name for name, _, _ in order}
     order += [(c, True, True) for c in others if c not in ordered]
-    # min() compares structs field by field: NULL rank first, then the value.
-    fields = []
+    # min() compares structs field by field: whether a value is missing, then the value. Only
+    # columns in descending order are carried a second time, as they are.
+    fields, source = [], {}
     for i, (name, ascending, nulls_last) in enumerate(order):
-        c = F.col(name)
-        null_rank = F.when(c.isNull(), F.lit(1 if nulls_last else 0)).otherwise(
-            F.lit(0 if nulls_last else 1)
-        )
-        fields.append(null_rank.alias(f"_n{i}"))
-        fields.append((c if ascending else _descending(df, name)).alias(f"_v{i}"))
-    payload = F.struct(*[F.col(c).alias(f"_p{j}") for j, c in enumerate(others)]).alias("_row")
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*fields, payload)).alias("_best"))
-    return picked.select(
-        *[F.col(k) for k in keys],
-        *[F.col(f"_best._row._p{j}").alias(c) for j, c in enumerate(others)],
-    ).select(*df.columns)
+        missing = F.isnull(name) if nulls_last else F.isnotnull(name)
+        fields += [missing.alias(f"_n{i}"), (F.col(name) if ascending else _descending(df, name)).alias(f"_v{i}")]
+        if ascending:
+            source[name] = f"_v{i}"
+    for j, name in enumerate(c for c in others if c not in source):
+        fields.append(F.col(name).alias(f"_p{j}"))
+        source[name] = f"_p{j}"
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_best.{source[c]}").alias(c) for c in df.columns])
 
 
 def dedup_by_key(

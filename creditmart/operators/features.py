@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditmart.functions.text import normalize_underscores, parse_numeric_text, scrub_text
+from creditmart.functions.text import clean_text, parse_numeric_text
 from creditmart.operators.dedup import dedup_by_key, pick_first
 from creditmart.operators.labels import one_label_per_key
 from creditmart.operators.ledger import normalize_snapshot
@@ -24,21 +24,21 @@ from creditmart.operators.schema import (
 def clean_feed(df: DataFrame, rule: NumericRule, keep: Sequence[str] = ()) -> DataFrame:
     """Clean every text column and read the rule's columns as numbers.
 
-    Three projections: control characters, debris and whitespace; underscore padding;
-    number reading for the rule's columns. The customer ID is cleaned like any
-    other text; columns named in ``keep`` pass through untouched. Rows are not
-    de-duplicated here.
+    The customer ID is cleaned like any other text; columns named in ``keep`` pass through
+    untouched. Rows are not de-duplicated here. The rules run over arrays of columns, so the
+    plan holds each rule once however many columns a feed has.
     """
     df = standardize_keys(normalize_snapshot(df))
-    texts = set(string_columns(df)) - set(keep)
-    scrubbed = df.select(*[scrub_text(c).alias(c) if c in texts else F.col(c) for c in df.columns])
-    numeric = set(rule.columns([c for c in df.columns if c not in keep]))
-    # One projection per step: each step's result is a column the next step reads, so no
-    # regex chain is repeated inside a nested expression.
-    unpadded = scrubbed.select(*[normalize_underscores(c).alias(c) if c in texts else F.col(c) for c in df.columns])
-    return unpadded.select(
-        *[parse_numeric_text(c, "double").alias(c) if c in numeric else F.col(c) for c in df.columns]
-    )
+    texts = [c for c in string_columns(df) if c not in keep]
+    numbers = rule.columns([c for c in df.columns if c not in keep])
+    cleaned = df.withColumn("_texts", F.transform(F.array(*texts), clean_text)) if texts else df
+    column = {c: F.col("_texts")[i] for i, c in enumerate(texts)}
+    cleaned = cleaned.select(*[column.get(c, F.col(c)).alias(c) for c in df.columns])
+    if not numbers:
+        return cleaned
+    read = F.transform(F.array(*[F.col(c).cast("string") for c in numbers]), lambda x: parse_numeric_text(x))
+    column = {c: F.col("_numbers")[i] for i, c in enumerate(numbers)}
+    return cleaned.withColumn("_numbers", read).select(*[column.get(c, F.col(c)).alias(c) for c in df.columns])
 
 
 def silver_feed(df: DataFrame, rule: NumericRule) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -28,7 +29,7 @@ from creditmart.operators import labels as lab
 from creditmart.operators import ledger as led
 from creditmart.operators.schema import NumericRule
 from creditmart.plans.layers import FEEDS, LABEL_DPD, LABEL_MOB
-from creditmart.sources.sinks import completed_months, record_completed, write_partitions
+from creditmart.sources.sinks import finish_times, record_event, write_partitions
 from creditmart.sources.tables import LEDGER, scan_all_snapshots, scan_snapshots
 
 
@@ -112,15 +113,30 @@ def build_silver_feed(
 
 
 class _Stages:
-    """Months each layer still has to do; a redone layer forces its downstream layers."""
-
-    def __init__(self, spark: SparkSession, months: list[date], resume: bool):
-        self.spark, self.months, self.resume = spark, months, resume
-
-    def todo(self, path: str, job_key: str, upstream: set[date] | None = None) -> list[date]:
-        done = completed_months(self.spark, path, job_key) if self.resume else set()
-        need = {m for m in self.months if m not in done} | (upstream or set())
-        return sorted(need)
+    """Runs layers month by month of need, and records in each table what is finished."""
+
+    def __init__(self, spark: SparkSession, months: list[date], resume: bool, run_id: str):
+        self.spark, self.months, self.resume, self.run_id = spark, months, resume, run_id
+
+    def run(
+        self, path: str, job_key: str, build: Callable[[list[date]], dict], upstream: Sequence[tuple[str, str]] = ()
+    ) -> tuple[list[date], dict]:
+        """Build the months that need it; returns them with the build's report.
+
+        On resume a month needs no work if it was finished after its months in the upstream
+        tables, given as (path, job key), and no later run has started on it.
+        """
+        todo = self.months
+        if self.resume:
+            done = finish_times(self.spark, path, job_key)
+            before = [finish_times(self.spark, *table) for table in upstream]
+            todo = [m for m in todo if m not in done or any(m not in t or t[m] > done[m] for t in before)]
+        if not todo:
+            return [], {}
+        record_event(self.spark, path, job_key, todo, self.run_id, finished=False)
+        report = build(todo)
+        record_event(self.spark, path, job_key, todo, self.run_id, finished=True)
+        return todo, report
 
 
 def _schemas(ledger_source: DataFrame, dpd: int, mob: int) -> dict[str, StructType]:
@@ -149,26 +165,20 @@ def label_backfill(
     months = month_list(start, end)
     run_id = uuid.uuid4().hex
     schemas = _schemas(ledger_source, dpd, mob)
-    stages = _Stages(spark, months, resume)
+    stages = _Stages(spark, months, resume, run_id)
     report: dict = {"run_id": run_id, "months": months}
+    bronze, silver, labels = layout.bronze(LEDGER), layout.silver_loans, layout.label_store
     label_key = f"label_store:{lab.label_definition(dpd, mob)}"
 
-    todo_b = stages.todo(layout.bronze(LEDGER), "bronze")
-    if todo_b:
-        report["bronze"] = ingest_bronze(ledger_source, layout.bronze(LEDGER), todo_b)
-        record_completed(spark, layout.bronze(LEDGER), "bronze", todo_b, run_id)
-    todo_s = stages.todo(layout.silver_loans, "silver", set(todo_b))
-    if todo_s:
-        report["silver"] = build_silver_loans(
-            spark, layout.bronze(LEDGER), schemas["bronze"], layout.silver_loans, todo_s
-        )
-        record_completed(spark, layout.silver_loans, "silver", todo_s, run_id)
-    todo_g = stages.todo(layout.label_store, label_key, set(todo_s))
-    if todo_g:
-        report["label_store"] = build_label_store(
-            spark, layout.silver_loans, schemas["silver"], layout.label_store, todo_g, dpd, mob
-        )
-        record_completed(spark, layout.label_store, label_key, todo_g, run_id)
+    todo_b, report["bronze"] = stages.run(bronze, "bronze", lambda todo: ingest_bronze(ledger_source, bronze, todo))
+    todo_s, report["silver"] = stages.run(
+        silver, "silver", lambda todo: build_silver_loans(spark, bronze, schemas["bronze"], silver, todo),
+        [(bronze, "bronze")],
+    )
+    todo_g, report["label_store"] = stages.run(
+        labels, label_key, lambda todo: build_label_store(spark, silver, schemas["silver"], labels, todo, dpd, mob),
+        [(silver, "silver")],
+    )
     report["processed"] = {"bronze": todo_b, "silver": todo_s, "label_store": todo_g}
     return report
 
@@ -221,21 +231,8 @@ def feature_backfill(
     report = label_backfill(spark, sources["ledger"], root, start, end, resume=resume)
     months = report["months"]
     run_id = report["run_id"]
-    stages = _Stages(spark, months, resume)
-    redone: set[date] = set(report["processed"]["label_store"])
-    for feed, (table, rule) in FEEDS.items():
-        src = sources[feed]
-        todo_b = stages.todo(layout.bronze(table), "bronze")
-        if todo_b:
-            report[f"bronze_{feed}"] = ingest_bronze(src, layout.bronze(table), todo_b)
-            record_completed(spark, layout.bronze(table), "bronze", todo_b, run_id)
-        todo_s = stages.todo(layout.silver_feed(feed), "silver", set(todo_b))
-        if todo_s:
-            report[f"silver_{feed}"] = build_silver_feed(
-                spark, layout.bronze(table), _bronze_schema(src), layout.silver_feed(feed), todo_s, rule
-            )
-            record_completed(spark, layout.silver_feed(feed), "silver", todo_s, run_id)
-        redone |= set(todo_s)
+    stages = _Stages(spark, months, resume, run_id)
+    upstream = _build_feeds(stages, layout, sources, report)
 
     labels = read_label_store(spark, root, sources["ledger"])
     spine = month_spine(spark, start, end)
@@ -244,14 +241,34 @@ def feature_backfill(
     report["skipped_months"] = sorted(r["snapshot_date"] for r in flags if not r["has_labels"])
     report["labelled_months"] = labelled
     # Unlabelled months are written too: they come out empty instead of keeping old rows.
-    todo_g = stages.todo(layout.feature_store, "feature_store", redone)
-    if todo_g:
-        report["feature_store"] = build_feature_store(spark, layout, sources, todo_g)
-        record_completed(spark, layout.feature_store, "feature_store", todo_g, run_id)
-    report["processed"]["feature_store"] = sorted(todo_g)
+    report["processed"]["feature_store"], report["feature_store"] = stages.run(
+        layout.feature_store, "feature_store", lambda todo: build_feature_store(spark, layout, sources, todo), upstream
+    )
     return report
 
 
+def _build_feeds(
+    stages: _Stages, layout: MartLayout, sources: dict[str, DataFrame], report: dict
+) -> list[tuple[str, str]]:
+    """Land and clean the three feeds; returns the tables that the feature store is built from."""
+    tables = [(layout.label_store, f"label_store:{lab.label_definition(LABEL_DPD, LABEL_MOB)}")]
+    for feed, (table, rule) in FEEDS.items():
+        source, bronze, silver = sources[feed], layout.bronze(table), layout.silver_feed(feed)
+        _, report[f"bronze_{feed}"] = stages.run(
+            bronze, "bronze", lambda todo, s=source, b=bronze: ingest_bronze(s, b, todo)
+        )
+        _, report[f"silver_{feed}"] = stages.run(
+            silver,
+            "silver",
+            lambda todo, s=source, b=bronze, t=silver, r=rule: build_silver_feed(
+                stages.spark, b, _bronze_schema(s), t, todo, r
+            ),
+            [(bronze, "bronze")],
+        )
+        tables.append((silver, "silver"))
+    return tables
+
+
 def _feed_schemas(sources: dict[str, DataFrame]) -> dict[str, StructType]:
     return {
         feed: feat.silver_feed(led.normalize_snapshot(sources[feed]), rule).schema
@@ -295,12 +312,11 @@ def month_refresh(
     m = month_list(month, month)
     layout = MartLayout(root.rstrip("/"))
     report = label_backfill(spark, sources["ledger"], root, m[0], m[0])
-    for feed, (table, rule) in FEEDS.items():
-        report[f"bronze_{feed}"] = ingest_bronze(sources[feed], layout.bronze(table), m)
-        report[f"silver_{feed}"] = build_silver_feed(
-            spark, layout.bronze(table), _bronze_schema(sources[feed]), layout.silver_feed(feed), m, rule
-        )
-    report["feature_store"] = build_feature_store(spark, layout, sources, m)
+    stages = _Stages(spark, m, False, report["run_id"])
+    _build_feeds(stages, layout, sources, report)
+    _, report["feature_store"] = stages.run(
+        layout.feature_store, "feature_store", lambda todo: build_feature_store(spark, layout, sources, todo)
+    )
     return report
 
 

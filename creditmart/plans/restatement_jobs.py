@@ -9,6 +9,9 @@ arrives out of order, changes nothing.
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from creditmart.operators import labels as lab
 from creditmart.operators import restatements as rs
 from creditmart.plans import layers
 from creditmart.plans.layers import LABEL_DPD, LABEL_MOB
-from creditmart.sources.sinks import write_partitions
+from creditmart.sources.sinks import last_events, record_event, write_partitions
 from creditmart.sources.tables import RESTATEMENTS, read_source, scan_all_snapshots, scan_snapshots
 from creditmart.sources.workspace import run_folder
 
@@ -32,9 +35,10 @@ def apply_corrections(spark: SparkSession, silver_path: str, silver_columns: lis
     """Merge typed corrections into the silver table at ``silver_path`` in place.
 
     ``corrections`` are typed like silver loans and carry ``received_at``. Returns the
-    months rewritten. The merged months are checkpointed to the shared checkpoint folder
-    before the write, because the write replaces the partitions the merge reads.
+    months rewritten. Merged months are staged beside the table and published from there, so
+    a merge that stops half-way loses nothing: the next one publishes them first.
     """
+    finish_interrupted_merges(spark, silver_path)
     latest = rs.latest_corrections(corrections).select(
         *silver_columns, F.col("received_at").alias(APPLIED_AT)
     )
@@ -49,12 +53,34 @@ def apply_corrections(spark: SparkSession, silver_path: str, silver_columns: lis
     untouched = current.where(F.col(APPLIED_AT).isNull()).join(
         winners.select(*rs.LOAN_KEY), rs.LOAN_KEY, "left_anti"
     )
-    merged = untouched.unionByName(winners).checkpoint()
-    result = write_partitions(merged, silver_path, months)
+    run_id = uuid.uuid4().hex
+    untouched.unionByName(winners).write.parquet(_staged(silver_path, run_id))
+    record_event(spark, silver_path, f"merge:{run_id}", months, run_id, finished=False)
+    result = _publish(spark, silver_path, run_id, months)
     result["months_rewritten"] = months
     return result
 
 
+def _staged(path: str, run_id: str) -> str:
+    return f"{path.rstrip('/')}/_staged/{run_id}"
+
+
+def _publish(spark: SparkSession, path: str, run_id: str, months: list[date]) -> dict:
+    result = write_partitions(spark.read.parquet(_staged(path, run_id)), path, months)
+    record_event(spark, path, f"merge:{run_id}", months, run_id, finished=True)
+    return result
+
+
+def finish_interrupted_merges(spark: SparkSession, path: str) -> None:
+    """Publish months that an earlier merge had staged in full but not finished writing."""
+    waiting: dict[str, list[date]] = {}
+    for event in last_events(spark, path):
+        if event.job_key.startswith("merge:") and not event.finished:
+            waiting.setdefault(event.run_id, []).append(event.snapshot_date)
+    for run_id, months in waiting.items():
+        _publish(spark, path, run_id, sorted(months))
+
+
 def _corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.typed_restatements(read_source(spark, tables_dir, RESTATEMENTS))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,43 +96,37 @@ def write_partitions(
 MANIFEST = "_completed"
 
 
-def record_completed(
-    spark: SparkSession, path: str, job_key: str, months: Iterable[_dt.date], run_id: str
+EVENTS = "job_key string, snapshot_date date, run_id string, completed_at timestamp_ntz, finished boolean"
+
+
+def record_event(
+    spark: SparkSession, path: str, job_key: str, months: Iterable[_dt.date], run_id: str, finished: bool
 ) -> None:
-    """Append the months a job finished to the table's manifest.
+    """Append to the table's manifest that a job starts on some months, or has finished them.
 
     The manifest lives in ``<path>/_completed``; Spark's partition discovery skips folders
     starting with '_' so readers of the table never see it.
     """
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    rows = [(job_key, m, run_id, now) for m in months]
-    if not rows:
-        return
-    (
-        spark.createDataFrame(
-            rows, "job_key string, snapshot_date date, run_id string, completed_at timestamp_ntz"
-        )
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(f"{path.rstrip('/')}/{MANIFEST}")
-    )
+    if rows := [(job_key, m, run_id, now, finished) for m in months]:
+        events = spark.createDataFrame(rows, EVENTS)
+        events.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{MANIFEST}")
 
 
-def completed_months(spark: SparkSession, path: str, job_key: str) -> set[_dt.date]:
-    """Months the manifest records as finished for ``job_key`` (empty if none)."""
+def last_events(spark: SparkSession, path: str) -> list[Row]:
+    """The last event of each job and month in the manifest (a row for each; none without one)."""
     target = f"{path.rstrip('/')}/{MANIFEST}"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return set()
-    rows = (
-        spark.read.parquet(target)
-        .where(F.col("job_key") == job_key)
-        .select("snapshot_date")
-        .distinct()
-        .collect()
-    )
-    return {r[0] for r in rows}
+    if not path_exists(spark, target):
+        return []
+    last = F.max_by(F.struct("run_id", "finished"), F.struct("completed_at", "finished"))
+    events = spark.read.schema(EVENTS).parquet(target).fillna(True, ["finished"])
+    grouped = events.groupBy("job_key", "snapshot_date").agg(last.alias("last"), F.max("completed_at").alias("at"))
+    return grouped.select("job_key", "snapshot_date", "last.*", "at").collect()
+
+
+def finish_times(spark: SparkSession, path: str, job_key: str) -> dict[_dt.date, _dt.datetime]:
+    """When each month was finished, without those that a later run has started on."""
+    return {e.snapshot_date: e.at for e in last_events(spark, path) if e.job_key == job_key and e.finished}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

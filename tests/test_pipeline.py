@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from creditmart.functions.dates import month_list, normalize_date
+from creditmart.plans import layers, pipeline, restatement_jobs
 from creditmart.plans.builds import sources
 from creditmart.plans.pipeline import (
     MartLayout,
@@ -15,7 +16,7 @@ from creditmart.plans.pipeline import (
     read_silver_loans,
     validate_snapshot_date,
 )
-from creditmart.sources.sinks import completed_months
+from creditmart.sources.sinks import finish_times, write_partitions
 from creditmart.sources.workspace import run_folder
 
 import pytest
@@ -66,8 +67,51 @@ def test_resume_finishes_only_missing_months(spark, small):
     full = run_folder(spark, "test")
     label_backfill(spark, src["ledger"], full, "2023-01-01", "2023-06-01")
     assert _rows(read_label_store(spark, root, src["ledger"])) == _rows(read_label_store(spark, full, src["ledger"]))
-    assert completed_months(spark, MartLayout(root).label_store, "label_store:30dpd_6mob") == set(
-        month_list("2023-01-01", "2023-06-01"))
+    finished = finish_times(spark, MartLayout(root).label_store, "label_store:30dpd_6mob")
+    assert sorted(finished) == month_list("2023-01-01", "2023-06-01")
+
+
+@pytest.mark.parametrize("layer", ["build_silver_loans", "build_label_store"])
+def test_resume_after_a_stopped_rerun_on_changed_input(spark, small, monkeypatch, layer):
+    ledger = sources(spark, small)["ledger"]
+    changed = ledger.where("loan_id > 'LN3000000500' or installment_num > 6")
+    root, full = run_folder(spark, "test"), run_folder(spark, "test")
+    label_backfill(spark, ledger, root, "2023-02-01", "2023-03-01")
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, layer, stop)
+        with pytest.raises(InterruptedError):
+            label_backfill(spark, changed, root, "2023-02-01", "2023-03-01")
+    label_backfill(spark, changed, root, "2023-02-01", "2023-03-01", resume=True)
+    label_backfill(spark, changed, full, "2023-02-01", "2023-03-01")
+    for read in (read_silver_loans, read_label_store):
+        assert _rows(read(spark, root, changed)) == _rows(read(spark, full, changed))
+
+
+def test_interrupted_merge_is_published_by_the_next(spark, small, monkeypatch):
+    silver = layers.silver_loans(spark, small).where("snapshot_date = date'2023-03-01'").dropDuplicates(["loan_id"])
+    table = restatement_jobs.mergeable_silver(silver)
+    path = f"{run_folder(spark, 'test')}/silver"
+    write_partitions(table, path, [])
+    before = spark.read.parquet(path).count()
+    # A made-up correction of every loan's balance.
+    fixed = silver.withColumn("balance", F.lit(1.5).cast("float")).withColumn("received_at", F.timestamp_seconds(F.lit(1.7e9)))
+
+    def stop(rows, path, months):
+        write_partitions(rows.limit(0), path, months)  # the old rows are gone, the new ones not there yet
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(restatement_jobs, "write_partitions", stop)
+        with pytest.raises(InterruptedError):
+            restatement_jobs.apply_corrections(spark, path, silver.columns, fixed)
+    assert spark.read.parquet(path).count() == 0
+    restatement_jobs.apply_corrections(spark, path, silver.columns, fixed.limit(0))
+    after = spark.read.parquet(path)
+    assert after.count() == before and after.where("balance = 1.5").count() == before
 
 
 def test_bronze_counts_dropped_dates(spark, odd):

@@ -13,7 +13,7 @@ LONE_SPACE = re.compile(r"(?<=\S)(?=[ \n]\S)")
 WIDE_SPACE = ("  ", "\n\n", " \n", "\n ")
 OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Chunks whose ids a task remembers, and characters it encodes at a time.
-REMEMBERED, CHARS_AT_ONCE = 1_000_000, 6_000_000
+REMEMBERED, CHARS_AT_ONCE = 800_000, 6_000_000
 
 
 def chunks_of(text: str | None) -> list[str]:

@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditmart.llm.texts import small_batches
+
 PIECES = "piece int, start long, length long, ids binary, ids_crc32 long, task int, task_rank long"
 SLOTS = "length long, low long, high long, first_sequence long, per_sequence long, first_offset long"
 
@@ -43,7 +45,7 @@ def write_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for i, own in enumerate(encode(batch.column(1).to_pylist())):
                 ids = own + end

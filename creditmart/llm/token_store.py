@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditmart.llm.texts import small_batches
+
 #: Keys in one part of the index, on average.
 KEYS_PER_PART = 50_000
 #: Bits for each key in one level of the hash, and levels before the rest is listed.
@@ -63,7 +65,7 @@ def write_store(
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{root}/payload")
         with store.open_output_stream(f"{root}/payload/{name}.ids") as payload:
-            for batch in batches:
+            for batch in small_batches(batches):
                 coded = [own + end for own in encode(batch.column(1).to_pylist())]
                 payload.write(np.frombuffer(b"".join(coded), np.uint32).astype(f"<u{width}").tobytes())
                 ends.append(ids + np.cumsum([len(own) // 4 for own in coded], dtype=np.int64))

@@ -10,11 +10,15 @@ documents into groups.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import xxhash
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +31,8 @@ ROWS, BANDS = 6, 48
 #: Most documents of one family compared in one task; larger families are split into blocks,
 #: and every two blocks meet in a task of their own.
 BLOCK = 2000
+#: Bits of a node that count rows; those above them number the input task.
+TASK_BITS = 33
 #: Shingles whose signature is worked out at a time.
 SHINGLES_AT_ONCE = 1024
 
@@ -132,15 +138,50 @@ def _families(classes: DataFrame) -> DataFrame:
     return members.union(found.select("component", "component").distinct())
 
 
-def _verify(families: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _take_texts(signed: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """Add the texts of family members, joined where the texts lie: no others are dealt out.
+
+    Members are saved by the input tasks their nodes came from. A task that reads texts looks up
+    the members from the same input tasks, a few MB however many documents there are.
+    """
+    origin = F.shiftrightunsigned("node", TASK_BITS + 6)
+    ranges = members.repartitionByRange("node").sortWithinPartitions("node")
+    ranges.withColumn("origin", origin).write.partitionBy("origin").parquet(folder)
+    columns = ["node", "family", "blocks"]
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(folder)
+        origin, known = -1, None
+        for batch in batches:
+            nodes = batch.column(0).to_numpy()
+            for part in np.unique(nodes >> (TASK_BITS + 6)).tolist():
+                if part != origin:
+                    place = f"{root}/origin={part}"
+                    there = store.get_file_info(place).type == fs.FileType.Directory
+                    known = pq.read_table(place, columns=columns, filesystem=store, partitioning=None).sort_by("node") if there else None
+                    origin = part
+                if known is None:
+                    continue
+                own = known.column("node").to_numpy()
+                at = np.minimum(np.searchsorted(own, nodes), len(own) - 1)
+                met = own[at] == nodes
+                found = known.take(pa.array(at[met])).combine_chunks()
+                texts = batch.column(1).filter(pa.array(met))
+                arrays = [pa.array(found.column(c).to_numpy()) for c in columns]
+                yield pa.RecordBatch.from_arrays([*arrays, texts], names=[*columns, "text"])
+
+    return signed.select("node", "text").mapInArrow(take, "node long, family long, blocks int, text string")
+
+
+def _verify(families: DataFrame, signed: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """Links between documents of a family that are near enough on their full sets."""
     blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     tasks = (
-        families.join(blocks, "family")
+        _take_texts(signed, families.join(blocks, "family"), folder)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("node", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "text")
     )
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
@@ -149,7 +190,7 @@ def _verify(families: DataFrame, texts: DataFrame, size: int, percent: int) -> D
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pd.DataFrame({"a": nodes[a], "b": nodes[b]})
 
-    return tasks.join(texts, "node").groupBy("family", "low", "high").applyInPandas(link, "a long, b long")
+    return tasks.groupBy("family", "low", "high").applyInPandas(link, "a long, b long")
 
 
 def group_near_duplicates(
@@ -181,7 +222,7 @@ def group_near_duplicates(
     first = F.min(F.struct(F.isnull("key").alias("missing"), "key", "node")).alias("first")
     classes = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("node").alias("node"), first)
     banded = signed.join(classes.select("node"), "node", "left_semi").select("node", "bands")
-    links = _verify(_families(banded), signed.select("node", "text"), size, percent)
+    links = _verify(_families(banded), signed, size, percent, f"{folder}-members")
     groups = connected_components(links)
     placed = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = placed.groupBy("component").agg(F.min("first").alias("first_row"))

@@ -20,6 +20,9 @@ from creditmart.operators.schema import (
     string_columns,
 )
 
+#: Most frequent keys whose rows are split, and the tasks that share the rows of each.
+HEAVY_KEYS, SPREAD = 1000, 32
+
 
 def clean_feed(df: DataFrame, rule: NumericRule, keep: Sequence[str] = ()) -> DataFrame:
     """Clean every text column and read the rule's columns as numbers.
@@ -112,7 +115,8 @@ def application_feature_store(
     """One row per labelled loan and month, with features from the loan's start month.
 
     ``loan_starts`` holds one ``loan_start_date`` per loan. Using the application month
-    keeps the outcome out of the features.
+    keeps the outcome out of the features. Feeds are joined once for each customer and month;
+    loans then take the joined features, those of the busiest customers over several tasks.
     """
     per_loan = pick_first(
         labels,
@@ -127,9 +131,33 @@ def application_feature_store(
         "label_def",
         F.trunc("loan_start_date", "month").alias("app_month"),
     )
-    out = join_feeds(with_app, clickstream, attributes, financials, left_keys=("Customer_ID", "app_month"))
-    head = ["loan_id", "Customer_ID", "snapshot_date", "label", "label_def", "app_month"]
-    return out.select(*head, *[c for c in out.columns if c not in head])
+    keys = ["Customer_ID", "app_month"]
+    features = join_feeds(with_app.select(*keys).distinct(), clickstream, attributes, financials, left_keys=keys)
+    check_no_shared_columns({"labels": with_app, "features": features}, keys=keys)
+    return join_spread(with_app, features, keys, "loan_id")
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join ``rows`` to the one row that ``lookup`` has for each key; NULL keys never match.
+
+    Rows of the ``HEAVY_KEYS`` most frequent keys are dealt out over ``SPREAD`` tasks by a hash of
+    ``spread_by``, and their lookup row is repeated for each. No other key can hold more than
+    one in ``HEAVY_KEYS`` of all rows.
+    """
+    heavy = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HEAVY_KEYS)
+    heavy = F.broadcast(heavy.select(*[F.col(k).alias(f"_{k}") for k in keys], F.lit(True).alias("_heavy")))
+
+    def marked(df: DataFrame) -> DataFrame:
+        same = [df[k].eqNullSafe(heavy[f"_{k}"]) for k in keys]
+        return df.join(heavy, same, "left").drop(*[f"_{k}" for k in keys])
+
+    part = F.when(F.col("_heavy"), F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int")).otherwise(0)
+    parts = F.when(F.col("_heavy"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    left = marked(rows).withColumn("_part", part).drop("_heavy")
+    right = marked(lookup).withColumn("_part", F.explode(parts)).drop("_heavy")
+    return left.join(right, [*keys, "_part"], "left").select(
+        *rows.columns, *[c for c in lookup.columns if c not in keys]
+    )
 
 
 def asof_feature_store(

@@ -21,7 +21,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from creditmart.functions.dates import month_list, month_spine
 from creditmart.operators import features as feat
@@ -360,5 +360,14 @@ def ledger_csv_snapshot(source: DataFrame, out_dir: str, snapshot_date: str) ->
 
 
 def read_ledger_csv_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV snapshot back with the ledger's column types."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read a CSV snapshot back with the ledger's column types.
+
+    A quoted empty field is an empty text and a bare one is NULL. The reader tells them apart
+    only if they get different values, so an empty text is read as a NUL character first.
+    """
+    options = CSV_OPTIONS | {"emptyValue": "\0"}
+    read = spark.read.options(**options).schema(schema).csv(path)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    return read.select(*[
+        F.when(F.col(c) == "\0", "").otherwise(F.col(c)).alias(c) if c in texts else c for c in read.columns
+    ])

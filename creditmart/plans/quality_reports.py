@@ -23,14 +23,22 @@ def ledger_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the raw ledger into a quarantine table (by reason) and clean rows for silver.
 
-    The tagged ledger is checkpointed once to the shared checkpoint folder so the two
-    writes do not each recompute the row-level window. Returns the quarantine as written.
+    The tagged ledger is saved first, so the two tables do not each recompute the row-level
+    window. Rows per reason are saved beside them as ``reason_counts``. Returns the quarantine
+    as written.
     """
-    ledger = read_source(spark, tables_dir, LEDGER)
-    tagged = q.quarantine_reasons(ledger).checkpoint()
     root = run_folder(spark, "quarantine")
+    q.quarantine_reasons(read_source(spark, tables_dir, LEDGER)).write.parquet(f"{root}/tagged")
+    return split_quarantine(spark.read.parquet(f"{root}/tagged"), root)
+
+
+def split_quarantine(tagged: DataFrame, root: str) -> DataFrame:
+    """Write tagged ledger rows to ``quarantine`` or ``silver_loans`` under ``root``, with the counts."""
+    spark = tagged.sparkSession
     failing = tagged.where(F.col("reason").isNotNull())
     write_partitions(failing, f"{root}/quarantine", [], partition_by=("reason",))
+    counts = failing.groupBy("reason").agg(F.count("*").alias("rows"))
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{root}/reason_counts")  # a row for each reason
     passing = tagged.where(F.col("reason").isNull()).drop("reason")
     write_partitions(led.silver_loans(passing), f"{root}/silver_loans", [])
     return scan_all_snapshots(spark, f"{root}/quarantine", failing.schema, failing.columns)

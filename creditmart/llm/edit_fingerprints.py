@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,6 +29,9 @@ PLACES = 128
 SPAN = 4
 #: Digits in a band; copies must agree on one whole band.
 BAND = 8
+#: Most fingerprints of one band compared in one task; larger bands are split into blocks, and
+#: every two blocks meet in a task of their own.
+BLOCK = 1000
 #: Texts are walked in stretches of this many characters, which bounds the steps of one walk.
 STRETCH = 1 << 17
 #: Characters walked at once.
@@ -127,7 +131,11 @@ def _fingerprints(texts: list[str]) -> list[str]:
 def likeness(a: str, b: str) -> float:
     """Share of equal digits, less what chance gives: 1 for equal texts, about 0 for strangers."""
     x, y = np.frombuffer(a.encode(), np.uint8), np.frombuffer(b.encode(), np.uint8)
-    return float(max(0.0, ((x == y).mean() - 1 / 16) * 16 / 15))
+    return float(max(0.0, _likeness((x == y).mean())))
+
+
+def _likeness(equal: np.ndarray) -> np.ndarray:
+    return (equal - 1 / 16) * 16 / 15
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -135,12 +143,34 @@ def fingerprint_documents(docs: DataFrame, text: str = "text", keep: list[str] |
     return map_texts(docs, lambda texts: [fingerprints([t or "" for t in texts])], "fingerprint string", text, keep)
 
 
+def find_links(digits: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links that connect all rows of digits whose likeness is ``least`` or more, directly or by steps.
+
+    Each row is compared with those that nothing has reached yet, so a large group of copies
+    costs little more than one comparison with each.
+    """
+    left, rest, reached, links = np.arange(len(digits)), digits, [], []
+    while len(left):
+        if not reached:
+            reached.append(int(left[0]))
+            left, rest = left[1:], rest[1:]
+            continue
+        hub = reached.pop()
+        near = _likeness((rest == digits[hub]).mean(axis=1)) >= least
+        if near.any():
+            links += [(hub, int(i)) for i in left[near]]
+            reached += left[near].tolist()
+            left, rest = left[~near], rest[~near]
+    return links
+
+
 def group_by_fingerprint(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """Groups of fingerprints that are alike, as (``fingerprint``, ``alike``).
 
-    Fingerprints that agree on a band are compared as a whole with the first one of that band,
-    and links of ``least`` likeness or more make groups; ``alike`` numbers them. Works on
-    distinct fingerprints, so copies of a text cost nothing; a null one is in no group.
+    All fingerprints that agree on a band are compared as a whole, and links of ``least``
+    likeness or more make groups; ``alike`` numbers them. Two that are barely alike enough may
+    agree on no band: at a likeness of 0.8, about 3 pairs in 100. Works on distinct
+    fingerprints, so copies of a text cost nothing; a null one is in no group.
     """
     distinct = prints.select("fingerprint").where("fingerprint is not null").distinct()
     nodes = distinct.select(F.xxhash64("fingerprint").alias("node"), "fingerprint")
@@ -148,20 +178,26 @@ def group_by_fingerprint(prints: DataFrame, least: float = 0.8) -> DataFrame:
     digits = F.substring("fingerprint", F.col("band") * BAND + 1, F.lit(BAND))
     banded = nodes.select("node", "fingerprint", band).select("node", F.xxhash64("band", digits).alias("band"))
     banded = banded.repartition("band")  # once, for the count and for the join
-    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(shared, "band").where("node > first").select("node", "first").distinct()
-    firsts = nodes.select(F.col("node").alias("first"), F.col("fingerprint").alias("other"))
-    equal = 1 - F.length(F.translate(_differences("fingerprint", "other"), "0", "")) / PLACES
-    links = pairs.join(nodes, "node").join(firsts, "first").where((equal - 1 / 16) * 16 / 15 >= least)
-    found = connected_components(links.select(F.col("node").alias("a"), F.col("first").alias("b")))
-    return nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("alike"))
+    members = [F.count("*").alias("n"), F.min("node").alias("first"), F.bit_xor("node").alias("all")]
+    shared = banded.groupBy("band").agg(*members).where("n > 1")
+    # Copies agree on many bands; those with the same members are compared once.
+    shared = shared.groupBy("n", "first", "all").agg(F.min("band").alias("band"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")
+    met = banded.join(shared.select("band", blocks), "band").join(nodes, "node")
+    tasks = (
+        met.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("node", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fingerprint")
+    )
 
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        own = group.node.to_numpy()
+        rows = np.frombuffer("".join(group.fingerprint).encode(), np.uint8).reshape(-1, PLACES)
+        a, b = np.array(find_links(rows, least), np.int64).reshape(-1, 2).T
+        return pd.DataFrame({"a": own[a], "b": own[b]})
 
-def _differences(a: str, b: str) -> F.Column:
-    """One character for each digit: 0 where two fingerprints agree."""
-    digits = F.sequence(F.lit(1), F.lit(PLACES))
-    same = lambda i: F.substring(F.col(a), i, F.lit(1)) == F.substring(F.col(b), i, F.lit(1))
-    return F.array_join(F.transform(digits, lambda i: F.when(same(i), "0").otherwise("1")), "")
+    found = connected_components(tasks.groupBy("band", "low", "high").applyInPandas(link, "a long, b long"))
+    return nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("alike"))
 
 
 COMPARED = (

@@ -107,6 +107,20 @@ def test_groups_by_fingerprint(spark):
     assert len(alike) == 4 and alike[prints[0]] == alike[prints[1]] and len(set(alike.values())) == 3
 
 
+@pytest.mark.parametrize("block", [1000, 7])
+def test_copies_meet_in_a_crowded_band(spark, block, monkeypatch):
+    """Made-up fingerprints that agree on their first band; only the pairs of copies are alike."""
+    monkeypatch.setattr(edit_fingerprints, "BLOCK", block)
+    pick = random.Random(4)
+    crowd = ["01234567" + "".join(pick.choices("0123456789abcdef", k=120)) for _ in range(60)]
+    # One digit of each further band differs, so copies meet in the first band alone.
+    copies = [p[:8] + "".join(f"{15 - int(d, 16):x}" if i % 8 == 0 else d for i, d in enumerate(p[8:])) for p in crowd[:6]]
+    docs = spark.createDataFrame([(p,) for p in crowd + copies], "fingerprint string")
+    alike = {r.fingerprint: r.alike for r in edit_fingerprints.group_by_fingerprint(docs).collect()}
+    assert [alike[p] for p in copies] == [alike[p] for p in crowd[:6]]
+    assert len(set(alike.values())) == 60
+
+
 def test_links_connect_what_all_pairs_connect():
     draw = np.random.default_rng(3)
     base = draw.integers(0, 500, (4, 40), np.uint64)

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 
 from creditmart.llm.texts import WORD, map_texts
 
-#: Largest share of characters in later copies of a window, by window length in words. A
-#: short page that closes with its opening line stays well below these.
-REPEATED_SHARE = {5: 0.45, 6: 0.44, 7: 0.43, 8: 0.42, 9: 0.41, 10: 0.40}
+#: Largest share of characters in later copies of a window, by window length in words. A text
+#: half made of paragraphs that each occur twice has 0.25.
+REPEATED_SHARE = {5: 0.20, 6: 0.19, 7: 0.18, 8: 0.17, 9: 0.16, 10: 0.15}
 #: Largest share of characters in lines that equal an earlier line.
-REPEATED_LINE_SHARE = 0.4
+REPEATED_LINE_SHARE = 0.2
+#: An opening line of at most so many words may return once, whatever its share of a short page.
+OPENING_WORDS = 15
 #: Most symbols for each word: more are markup debris or tables, not prose.
 SYMBOLS_PER_WORD = 0.2
 #: Fewest words of a document, and the largest percentage of words in repeated 3-word windows.
@@ -54,7 +56,7 @@ def measure(text: str | None) -> tuple:
     lengths = np.fromiter(map(len, words), np.int64, n)
     chars = int(lengths.sum())
     symbols = sum(map(text.count, SYMBOLS))
-    dup_lines, dup_line_chars = _repeated_lines(text)
+    dup_lines, dup_line_chars, opening = _repeated_lines(text)
     repeat_words, shares = _repeated_windows(words, lengths)
     failed = n < LEAST_WORDS or 100 * repeat_words > REPEATED_WORDS_PERCENT * n
     share = max(shares.values(), default=0) / max(chars, 1)
@@ -62,25 +64,32 @@ def measure(text: str | None) -> tuple:
     kept = (
         not failed
         and symbols <= SYMBOLS_PER_WORD * n
-        and line_share <= REPEATED_LINE_SHARE
-        and all(found <= REPEATED_SHARE[k] * chars for k, found in shares.items())
+        and dup_line_chars <= max(REPEATED_LINE_SHARE * chars, opening)
+        and all(found <= max(REPEATED_SHARE[k] * chars, opening) for k, found in shares.items())
     )
     return n, chars, symbols, dup_lines, repeat_words, share, line_share, failed, kept
 
 
-def _repeated_lines(text: str) -> tuple[int, int]:
-    """Lines with a word that equal an earlier line, and the characters of their words."""
+def _repeated_lines(text: str) -> tuple[int, int, int]:
+    """Lines with a word that equal an earlier line, and the characters of their words.
+
+    Last come the characters of the opening line, if it is short and returns; 0 otherwise.
+    """
     if "\n" not in text:
-        return 0, 0
+        return 0, 0, 0
     seen: set[str] = set()
-    count = chars = 0
-    for line in text.split("\n"):
+    count = chars = opening = 0
+    lines = text.split("\n")
+    for line in lines:
         if line in seen:
             found = WORD.findall(line)
+            size = sum(map(len, found))
             count += bool(found)
-            chars += sum(map(len, found))
+            chars += size
+            if line == lines[0] and len(found) <= OPENING_WORDS:
+                opening = size
         seen.add(line)
-    return count, chars
+    return count, chars, opening
 
 
 def _repeated_windows(words: list[str], lengths: np.ndarray) -> tuple[int, dict[int, int]]:

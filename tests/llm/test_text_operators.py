@@ -45,6 +45,21 @@ def test_repetition_verdicts():
     assert not repetition.measure(prose.replace(" ", " | "))[-1]
 
 
+def test_paragraphs_that_occur_twice():
+    """Made-up paragraphs; later copies make up a quarter of the text, on lines of their own or not."""
+    a, b, *others = (" ".join(f"p{i}w{k}" for k in range(10, 40)) for i in range(6))
+    for between in ("\n", " "):
+        assert repetition.measure(between.join([a, b, *others]))[-1]
+        measures = repetition.measure(between.join([a, b, *others, a, b]))
+        assert not measures[-2] and not measures[-1]
+
+
+def test_opening_line_may_return_once():
+    opening, rest = (" ".join(f"{x}{k}" for k in range(10, 10 + n)) for x, n in (("o", 12), ("r", 40)))
+    assert repetition.measure(f"{opening}\n{rest}\n{opening}")[-1]
+    assert not repetition.measure(f"{opening}\n{rest} {rest}\n{opening}\n{opening}")[-1]
+
+
 def test_odd_rows_pass_through(spark, odd_docs):
     model = languages.fit([("the cat", "en"), ("le chat", "fr")] * 5)
     path = tokenizer_file("piece_bpe_32k.model")

@@ -50,6 +50,8 @@ SIDE_WORDS = frozenset(
     "reply respond search share sharing sidebar social sponsor sponsored subscribe subscription tags toolbar "
     "widget widgets".split()
 )
+#: Those that may as well name a section of an article: inside one, they count only if it is mostly links.
+TOPIC_WORDS = frozenset("discussion navigation promotion related search social".split())
 ARTICLE_TAGS = frozenset("article main".split())
 
 #: Frequent function words of the languages the pages come in.
@@ -91,6 +93,7 @@ class Block:
     side: bool = False
     region: int = 0
     in_article: bool = False
+    topic: bool = False
     heading: bool = False
     text: str = ""
 
@@ -100,6 +103,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     # Open containers: tag, side matter or not, region number, inside an article or not.
     open_tags: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+    topics: set[int] = set()  # regions that are side matter if mostly linked
     regions, links, heading, at = 0, 0, False, 0
     block = Block()
 
@@ -108,7 +112,7 @@ def blocks(page: str) -> list[Block]:
         if block.parts:
             found.append(block)
         _, side, region, in_article = open_tags[-1]
-        block = Block(side=side, region=region, in_article=in_article, heading=heading)
+        block = Block(side=side, region=region, in_article=in_article, topic=region in topics, heading=heading)
         return block
 
     for tag in MARKUP.finditer(page):
@@ -137,6 +141,10 @@ def blocks(page: str) -> list[Block]:
                 if not side and _is_side(name, tag[4], in_article):
                     regions, side = regions + 1, True
                     region = regions
+                elif not side and in_article and name not in ARTICLE_TAGS and _labels(tag[4]) & TOPIC_WORDS:
+                    regions += 1
+                    region = regions
+                    topics.add(region)
                 elif name in ARTICLE_TAGS and not in_article and not side:
                     regions, in_article = regions + 1, True
                     region = regions
@@ -163,8 +171,13 @@ def _is_side(name: str, attributes: str, in_article: bool) -> bool:
         return False
     if HIDDEN.search(attributes):
         return True
+    return not (SIDE_WORDS - TOPIC_WORDS if in_article else SIDE_WORDS).isdisjoint(_labels(attributes))
+
+
+def _labels(attributes: str) -> set[str]:
+    """Words in class, id and role."""
     words = " ".join(a or b or c for a, b, c in LABELS.findall(attributes)).lower()
-    return not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+    return set(re.split(r"[^a-z]+", words))
 
 
 def judge(block: Block, rules: Rules) -> bool | None:
@@ -173,7 +186,7 @@ def judge(block: Block, rules: Rules) -> bool | None:
         return False
     size = len(block.text)
     if block.linked > rules.most_linked * size:
-        return False
+        return None if block.in_article else False
     if size < rules.short:
         return None
     words = LETTERS.findall(block.text.lower())
@@ -193,6 +206,11 @@ def label(found: list[Block], rules: Rules) -> list[bool]:
     other blocks with the article. Without any decided block, text inside an ``article`` or
     ``main`` element stays, and so does a plain page of nothing but undecided blocks.
     """
+    for region in {b.region for b in found if b.topic}:
+        own = [b for b in found if b.region == region]
+        if sum(b.linked for b in own) > rules.most_linked * sum(len(b.text) for b in own):
+            for b in own:
+                b.side = True
     first = [judge(b, rules) for b in found]
     before: list[bool | None] = []
     last: dict[int, bool] = {}

@@ -134,6 +134,12 @@ def test_main_text(tag):
     assert text.startswith("The title This is the first paragraph") and text.endswith("decide on. Short. Café & bar")
 
 
+def test_links_and_topics_inside_an_article():
+    page = """<article><p>Read <a href=r>the full annual report</a>.</p><section id="discussion"><p>The results are
+    open to doubt.</p></section><div class="related"><a href=a>More news</a> <a href=b>Old news</a></div></article>"""
+    assert main_text.main_text(page) == "Read the full annual report. The results are open to doubt."
+
+
 def test_short_blocks_follow_their_neighbours():
     rules = main_text.Rules()
     long_good, linked = "this is the text of it and " * 12, "menu entry of the site " * 5

@@ -204,7 +204,9 @@ def label(found: list[Block], rules: Rules) -> list[bool]:
     Only blocks of the same part of the page count, so a menu or footer has no say about an
     article. Where the nearest on both sides differ, a heading goes with what follows it and
     other blocks with the article. Without any decided block, text inside an ``article`` or
-    ``main`` element stays, and so does a plain page of nothing but undecided blocks.
+    ``main`` element stays, and so does a plain page of nothing but undecided blocks. A page
+    without such an element whose blocks all lack stop words is in a language the list does not
+    cover; length and links alone decide there.
     """
     for region in {b.region for b in found if b.topic}:
         own = [b for b in found if b.region == region]
@@ -212,6 +214,14 @@ def label(found: list[Block], rules: Rules) -> list[bool]:
             for b in own:
                 b.side = True
     first = [judge(b, rules) for b in found]
+    if not any(b.in_article for b in found):
+        plain = [
+            i for i, b in enumerate(found)
+            if not b.side and len(b.text) >= rules.short and b.linked <= rules.most_linked * len(b.text)
+        ]
+        if all(first[i] is False for i in plain):
+            for i in plain:
+                first[i] = True
     before: list[bool | None] = []
     last: dict[int, bool] = {}
     for b, decided in zip(found, first, strict=True):

@@ -140,6 +140,13 @@ def test_links_and_topics_inside_an_article():
     assert main_text.main_text(page) == "Read the full annual report. The results are open to doubt."
 
 
+@pytest.mark.parametrize("sentence", ["Банк опубликовал годовой отчёт о кредитах. ", "银行公布了关于消费贷款的年度报告。"])
+def test_languages_without_stop_words(sentence):
+    text = (sentence * 8).strip()
+    page = f"<div><a href=a>{sentence * 6}</a></div><div>{text}</div><div class=footer>{text}</div>"
+    assert main_text.main_text(page) == text
+
+
 def test_short_blocks_follow_their_neighbours():
     rules = main_text.Rules()
     long_good, linked = "this is the text of it and " * 12, "menu entry of the site " * 5

@@ -18,6 +18,7 @@ from creditmart.llm import (
     repetition,
     token_counts,
     token_store,
+    web_archives,
     word_pieces,
 )
 from creditmart.sources.workspace import run_folder
@@ -125,3 +126,16 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Repetition measures and the keep-or-drop verdict of every document."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return repetition.measure_repetition(docs, keep=["doc_id"])
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every web page to WARC archives and read all of them back."""
+    folder = run_folder(spark, "archives")
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
+    web_archives.write_archives(pages, folder)
+    read = web_archives.read_archives(spark, folder)
+    kind = pages.schema["page_id"].dataType
+    return read.select(
+        F.col("key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"), "url",
+    )

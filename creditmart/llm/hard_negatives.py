@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditmart.sources.workspace import run_folder
+
 #: Most components in a block. Below it, blocks grow in number and size alike.
 BLOCK_COMPONENTS = 1 << 24
 #: Columns read between two looks at the candidates.
@@ -191,7 +193,9 @@ def mine_hard_negatives(
     anchors = rows.where("is_anchor").groupBy("id").agg(first).select("id", "first.*")
     own = _scan(rows, anchors.withColumn("positive_scores", F.lit(None).cast("array<long>")), blocks, positives, None)
     found = F.array_sort(F.collect_list(F.struct("rank", "row_id", "score")))
-    nearest = own.groupBy(F.col("anchor_id").alias("id")).agg(found.alias("positives"))
+    folder = run_folder(vectors.sparkSession, "positives")  # saved, as both steps below read them
+    own.groupBy(F.col("anchor_id").alias("id")).agg(found.alias("positives")).write.parquet(folder)
+    nearest = vectors.sparkSession.read.parquet(folder)
     asking = anchors.join(nearest, "id").withColumn("positive_scores", F.col("positives.score"))
     others = _scan(rows, asking.drop("positives"), blocks, negatives, least_percent)
     return others.join(nearest.withColumnRenamed("id", "anchor_id"), "anchor_id").select(

@@ -15,6 +15,7 @@ from creditmart.llm import (
     main_text,
     near_duplicates,
     packing,
+    ranked_search,
     repetition,
     token_counts,
     token_store,
@@ -139,3 +140,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
         F.col("key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"), "url",
     )
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables, "benchmark"), read_table(spark, tables, "documents"))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditmart.llm.chunks import ChunkEncoder
-from creditmart.llm.texts import map_column, map_texts
+from creditmart.llm.chunks import REMEMBERED, ChunkEncoder
+from creditmart.llm.texts import kept_in_worker, map_column, map_texts
 
 #: How texts are split before merging; merges never cross these pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,7 +41,6 @@ class Ranks(NamedTuple):
         return np.where((self.pair_keys[at] == keys) & (left >= 0) & (right >= 0), self.pair_ids[at], -1)
 
 
-@lru_cache(maxsize=2)
 def load_ranks(path: str) -> Ranks:
     """Read a file of base64 tokens and ranks; the rank of a token is its id."""
     with open(path, "rb") as lines:
@@ -154,6 +152,8 @@ class BytePairEncoder(ChunkEncoder):
         self.pattern = regex.compile(SPLIT_PATTERN)
 
     def learn(self, texts: list[list[str]]) -> None:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         chunks = list(set().union(*texts).difference(self.known))
         split = self.pattern.findall
         pieces = [split(chunk) for chunk in chunks]
@@ -162,10 +162,19 @@ class BytePairEncoder(ChunkEncoder):
         self.known.update((chunk, b"".join(map(merged.__getitem__, own))) for chunk, own in zip(chunks, pieces, strict=True))
 
 
-@lru_cache(maxsize=2)
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes that each list of ids stands for; null lists stand for none."""
+        lists = lists.fill_null([])
+        parts = pa.array(self.ranks.tokens, pa.binary()).take(lists.flatten())
+        ends = np.frombuffer(parts.buffers()[1], np.int32, len(parts) + 1, parts.offset * 4) if len(parts) else np.zeros(1, np.int32)
+        offsets = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()] if len(lists) else ends
+        joined = parts.buffers()[2] or pa.py_buffer(b"")
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets.tobytes()), joined])
+
+
 def encoder(path: str) -> BytePairEncoder:
-    """One encoder for each rank file and worker process, kept between tasks."""
-    return BytePairEncoder(path)
+    """The encoder of a rank file, kept between tasks."""
+    return kept_in_worker((BytePairEncoder, path), lambda: BytePairEncoder(path))
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -178,16 +187,20 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", keep: lis
 
 def decode_ids(docs: DataFrame, ranks_path: str, ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
     """Add ``decoded``, the bytes that lists of ids stand for (no ids, or null: no bytes)."""
+    return map_column(docs, lambda lists: [encoder(ranks_path).decode(lists)], "decoded binary", ids, keep)
 
-    def decode(lists: pa.ListArray) -> list[pa.Array]:
-        lists = lists.fill_null([])
-        parts = pa.array(load_ranks(ranks_path).tokens, pa.binary()).take(lists.flatten())
-        ends = np.frombuffer(parts.buffers()[1], np.int32, len(parts) + 1, parts.offset * 4) if len(parts) else np.zeros(1, np.int32)
-        offsets = ends[lists.offsets.to_numpy() - lists.offsets[0].as_py()] if len(lists) else ends
-        joined = parts.buffers()[2] or pa.py_buffer(b"")
-        return [pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets.tobytes()), joined])]
 
-    return map_column(docs, decode, "decoded binary", ids, keep)
+def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Add ``ids`` and ``decoded``, as ``encode_texts`` and ``decode_ids`` do, in one pass.
+
+    Each task then needs one Python worker instead of two.
+    """
+
+    def compute(texts: list[str | None]) -> list[pa.Array]:
+        ids = encoder(ranks_path).encode(texts)
+        return [ids, encoder(ranks_path).decode(ids)]
+
+    return map_texts(docs, compute, "ids array<int>, decoded binary", text, keep)
 
 
 def joined_ids(ids: str) -> F.Column:

@@ -13,7 +13,7 @@ LONE_SPACE = re.compile(r"(?<=\S)(?=[ \n]\S)")
 WIDE_SPACE = ("  ", "\n\n", " \n", "\n ")
 OTHER_SPACE = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Chunks whose ids a task remembers, and characters it encodes at a time.
-REMEMBERED, CHARS_AT_ONCE = 800_000, 6_000_000
+REMEMBERED, CHARS_AT_ONCE = 250_000, 4_000_000
 
 
 def chunks_of(text: str | None) -> list[str]:
@@ -38,7 +38,6 @@ class ChunkEncoder:
 
     def learn(self, texts: list[list[str]]) -> None:
         """Make sure that the chunks of some texts can be looked up."""
-        raise NotImplementedError
 
     def encode_bytes(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as 32-bit integers; null and empty texts have none."""
@@ -48,8 +47,6 @@ class ChunkEncoder:
             size += len(text or "")
             if size >= CHARS_AT_ONCE or i == len(texts) - 1:
                 chunks = [chunks_of(t) for t in texts[at : i + 1]]
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
                 self.learn(chunks)
                 done += [b"".join(map(self.known.__getitem__, own)) for own in chunks]
                 at, size = i + 1, 0

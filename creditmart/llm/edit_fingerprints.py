@@ -45,6 +45,15 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint32(16))
 
 
+def steps_of(sizes: np.ndarray | int) -> np.ndarray:
+    """Steps walked over texts of some sizes: two a character and a reserve of two deviations.
+
+    A walk moves on at every second step on average; with the reserve nearly all reach the end,
+    so that changes there count like any others.
+    """
+    return 2 * np.asarray(sizes, np.int64) + np.ceil(2 * np.sqrt(2 * np.asarray(sizes, float))).astype(np.int64)
+
+
 def sampled_places(steps: np.ndarray) -> np.ndarray:
     """For each number of steps, the places where the walk is sampled.
 
@@ -61,10 +70,10 @@ def sampled_places(steps: np.ndarray) -> np.ndarray:
 
 
 def walk(stretches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Walk over texts side by side, two steps for each character.
+    """Walk over texts side by side, ``steps_of`` their sizes.
 
     Returns what was written down step by step, where each step begins in it, and each text's
-    place within a step. Past its end, a text is followed by zeros.
+    place within a step. Past its end, a text is followed by a sign of its last character.
     """
     sizes = np.array([len(s) for s in stretches], np.int64)
     order = np.argsort(-sizes, kind="stable")
@@ -76,9 +85,10 @@ def walk(stretches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     for i, begin in zip(order.tolist(), at.tolist(), strict=True):
         codes[begin : begin + len(stretches[i])] = stretches[i]
     drawn = _mix(codes)
-    drawn[ends] = 0
-    steps = int(2 * sizes.max(initial=0))
-    walking = np.searchsorted(-2 * sizes[order], -np.arange(steps), side="left")  # texts with steps to go
+    drawn[ends] = np.where(sizes[order] > 0, _mix(drawn[np.maximum(ends - 1, 0)]), 0)
+    own_steps = steps_of(sizes[order])
+    steps = int(own_steps.max(initial=0))
+    walking = np.searchsorted(-own_steps, -np.arange(steps), side="left")  # texts with steps to go
     begins = np.concatenate([[0], np.cumsum(walking)])
     written = np.zeros(int(begins[-1]) + 1, np.uint32)
     turns = _mix(np.arange(1, steps + 1, dtype=np.uint32))
@@ -114,15 +124,16 @@ def _fingerprints(texts: list[str]) -> list[str]:
     written, begins, rank = walk(stretches)
     sizes = np.array([len(c) for c in codes], np.int64)
     first = np.concatenate([[0], np.cumsum(np.maximum(-(-sizes // STRETCH), 1))[:-1]])
-    steps = np.maximum(2 * sizes, 1)
-    places = sampled_places(steps)
+    stretch_steps = int(steps_of(STRETCH))
+    steps = sizes // STRETCH * stretch_steps + steps_of(sizes % STRETCH)
+    places = sampled_places(np.maximum(steps, 1))
     digits = np.zeros(places.shape, np.uint32)
     for k in range(SPAN):
         place = places + k
-        inside = place < 2 * sizes[:, None]
+        inside = place < steps[:, None]
         place = np.where(inside, place, 0)
-        lane = rank[first[:, None] + place // (2 * STRETCH)]
-        where = np.where(inside, begins[np.minimum(place % (2 * STRETCH), len(begins) - 1)] + lane, len(written) - 1)
+        lane = rank[first[:, None] + place // stretch_steps]
+        where = np.where(inside, begins[np.minimum(place % stretch_steps, len(begins) - 1)] + lane, len(written) - 1)
         digits = _mix(digits + written[where] + np.uint32(k))
     hexes = np.frombuffer(b"0123456789abcdef", np.uint8)[digits >> np.uint32(28)]
     return [row.tobytes().decode() for row in hexes]

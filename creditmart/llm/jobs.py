@@ -62,7 +62,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     path = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     folder = run_folder(docs.sparkSession, "pieces")
     encode = lambda texts: word_pieces.encoder(path).encode_bytes(texts)
-    return packing.pack(packing.write_pieces(docs, folder, encode, end_id=0))
+    vocabulary = word_pieces.encoder(path).vocabulary
+    pieces = packing.write_pieces(docs, folder, encode, end_id=0, vocabulary=vocabulary)
+    return packing.pack(pieces, f"{folder}-bases")
 
 
 def document_token_counts(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -76,7 +78,7 @@ def byte_pair_digests(spark: SparkSession, tables: str, tokenizer_dir: str | Non
     """Token counts of every document, with digests of its ids and of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks, keep=["doc_id"]), ranks)
+    decoded = byte_pairs.encode_and_decode(docs, ranks, keep=["doc_id"])
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -9,25 +9,32 @@ every task scores its own documents with it.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.texts import map_texts
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 RESULTS = "lang_pred string, score double"
 #: Buckets that n-grams are hashed into.
 BUCKETS = 1 << 17
+#: N-grams scored at a time.
+STRETCH = 1 << 16
 
 
 @dataclass
 class FtrlSettings:
-    """Learning rate, penalties and passes of the training, and the size of its sample."""
+    """Learning rate, penalties and passes of the training, and the size of its sample.
+
+    The sample holds about ``rows_per_language`` rows of each language, fewer if there are so many
+    languages that it would exceed ``most_rows``.
+    """
 
     alpha: float = 0.5
     beta: float = 1.0
@@ -49,7 +56,9 @@ class LanguageModel:
 
     def probabilities(self, text: str) -> np.ndarray:
         grams = ngrams(text)
-        return _softmax((self.weights[grams].mean(axis=0) * SCALE + self.bias) / self.temperature)
+        # A stretch at a time: a long text would need a weight for each n-gram and language at once.
+        total = sum(self.weights[grams[at : at + STRETCH]].sum(axis=0, dtype=float) for at in range(0, len(grams), STRETCH))
+        return _softmax((total / len(grams) * SCALE + self.bias) / self.temperature)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its probability."""
@@ -86,36 +95,50 @@ def ngrams(text: str) -> np.ndarray:
 
 
 def training_rows(labelled: DataFrame, text: str, lang: str, key: str, settings: FtrlSettings) -> DataFrame:
-    """A repeatable sample: up to ``rows_per_language`` rows of each language, spread by a
-    hash of the key, and ``most_rows`` in all (rarer languages are as well served)."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("spread", "text"))
+    """A repeatable sample of labelled texts, spread by a hash of the key and the text.
+
+    Each language gets a share by its number of rows, so that about equally many are taken of
+    each, and all of the rare ones. Rows are judged one by one: no language is gathered anywhere.
+    """
+    spark = labelled.sparkSession
+    rows = labelled.select(
+        F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.col(key).cast("string"), text).alias("spread")
+    ).where("text is not null and lang is not null")
+    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(settings.most_rows).collect()
+    wanted = min(settings.rows_per_language, settings.most_rows // max(len(counts), 1))
+    shares = spark.createDataFrame([(r["lang"], wanted / r["count"]) for r in counts], "lang string, share double")
+    # At most ``most_rows`` languages: the table is bounded by a setting.
+    taken = rows.join(F.broadcast(shares), "lang")
+    return taken.where((F.pmod("spread", F.lit(1 << 20)) + 0.5) / (1 << 20) < F.col("share")).select("text", "lang", "spread")
+
+
+def _counted(texts: list[str | None]) -> tuple[list, list]:
+    """Distinct n-gram buckets of each text and how often they occur, as bytes; none without a letter."""
+    found = [np.unique(ngrams(t), return_counts=True) if t and LETTER.search(t) else None for t in texts]
     return (
-        labelled.select(
-            F.col(text).alias("text"),
-            F.col(lang).alias("lang"),
-            F.xxhash64(F.col(key).cast("string")).alias("spread"),
-        )
-        .where("text is not null and lang is not null")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= settings.rows_per_language)
-        .orderBy("rank", "spread", "lang")
-        .limit(settings.most_rows)
-        .select("text", "lang")
+        [x and x[0].astype("<u4").tobytes() for x in found],
+        [x and x[1].astype("<u4").tobytes() for x in found],
     )
 
 
-def fit(rows: list[tuple[str, str]], settings: FtrlSettings | None = None) -> LanguageModel:
-    """Train on (text, language) rows; every fifth row is held back to set the temperature.
+def fit(rows: Iterable[tuple[str, str]], settings: FtrlSettings | None = None) -> LanguageModel:
+    """Train on (text, language) rows; see ``fit_counts``."""
+    texts, languages = zip(*rows, strict=True) if rows else ((), ())
+    return fit_counts(list(zip(*_counted(list(texts)), languages, strict=True)), settings)
+
+
+def fit_counts(rows: list[tuple[bytes, bytes, str]], settings: FtrlSettings | None = None) -> LanguageModel:
+    """Train on rows of n-gram buckets, their counts and a language.
 
-    Rows without a letter are left out. No usable row gives a model without languages,
-    which answers ``und`` for every text.
+    Every fifth row is held back to set the temperature. Rows without a letter are left out. No
+    usable row gives a model without languages, which answers ``und`` for every text.
     """
     settings = settings or FtrlSettings()
-    rows = [(t, lang) for t, lang in rows if LETTER.search(t)]
-    languages = sorted({lang for _, lang in rows})
+    rows = [r for r in rows if r[0]]
+    languages = sorted({lang for *_, lang in rows})
     number = {lang: i for i, lang in enumerate(languages)}
-    vectors = [np.unique(ngrams(t), return_counts=True) for t, _ in rows]
-    wanted = [number[lang] for _, lang in rows]
+    vectors = [(np.frombuffer(b, "<u4"), np.frombuffer(n, "<u4")) for b, n, _ in rows]
+    wanted = [number[lang] for *_, lang in rows]
     frequency = np.zeros(BUCKETS)
     for buckets, _ in vectors:
         frequency[buckets] += 1
@@ -167,8 +190,11 @@ def learn_languages(
 ) -> LanguageModel:
     """Fit a model on a bounded sample of the labelled documents (see ``FtrlSettings``)."""
     settings = settings or FtrlSettings()
-    rows = training_rows(labelled, text, lang, key, settings).collect()
-    return fit([(r.text, r.lang) for r in rows], settings)
+    sample = training_rows(labelled, text, lang, key, settings)
+    # The texts are counted where they lie; counts are no longer than the number of buckets.
+    rows = map_texts(sample, _counted, "buckets binary, counts binary", keep=["lang", "spread"]).collect()
+    rows.sort(key=lambda r: (r.spread, r.lang))
+    return fit_counts([(r.buckets, r.counts, r.lang) for r in rows], settings)
 
 
 def identify_languages(

@@ -10,48 +10,33 @@ documents into groups.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
 import xxhash
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.llm.components import connected_components
-from creditmart.llm.texts import map_texts
+from creditmart.llm.texts import Remembered, kept_in_worker, map_texts
 from creditmart.sources.workspace import run_folder
 
 #: Coordinates in a band, and bands: a pair at 0.8 is missed once in two million times.
 ROWS, BANDS = 6, 48
-#: Most documents of one family compared in one task; larger families are split into blocks,
-#: and every two blocks meet in a task of their own.
-BLOCK = 2000
-#: Bits of a node that count rows; those above them number the input task.
-TASK_BITS = 33
+#: Most documents of one family, and most of their shingles, in one block. Larger families are
+#: split into blocks, and every two blocks meet in a task of their own.
+BLOCK, BLOCK_SHINGLES = 2000, 2_000_000
+#: Words whose hashes a task remembers.
+REMEMBERED = 200_000
 #: Shingles whose signature is worked out at a time.
 SHINGLES_AT_ONCE = 1024
 
 SIGNED = "set_hash binary, n_shingles long, bands array<long>"
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, worked out once for each word."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 2_000_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-@lru_cache(maxsize=1)
-def _word_hashes() -> WordHashes:
-    return WordHashes()
+def _word_hashes() -> Remembered:
+    """64-bit hashes of words, kept between tasks."""
+    return kept_in_worker("word hashes", lambda: Remembered(xxhash.xxh64_intdigest, REMEMBERED))
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -138,48 +123,17 @@ def _families(classes: DataFrame) -> DataFrame:
     return members.union(found.select("component", "component").distinct())
 
 
-def _take_texts(signed: DataFrame, members: DataFrame, folder: str) -> DataFrame:
-    """Add the texts of family members, joined where the texts lie: no others are dealt out.
-
-    Members are saved by the input tasks their nodes came from. A task that reads texts looks up
-    the members from the same input tasks, a few MB however many documents there are.
-    """
-    origin = F.shiftrightunsigned("node", TASK_BITS + 6)
-    ranges = members.repartitionByRange("node").sortWithinPartitions("node")
-    ranges.withColumn("origin", origin).write.partitionBy("origin").parquet(folder)
-    columns = ["node", "family", "blocks"]
-
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
-        origin, known = -1, None
-        for batch in batches:
-            nodes = batch.column(0).to_numpy()
-            for part in np.unique(nodes >> (TASK_BITS + 6)).tolist():
-                if part != origin:
-                    place = f"{root}/origin={part}"
-                    there = store.get_file_info(place).type == fs.FileType.Directory
-                    known = pq.read_table(place, columns=columns, filesystem=store, partitioning=None).sort_by("node") if there else None
-                    origin = part
-                if known is None:
-                    continue
-                own = known.column("node").to_numpy()
-                at = np.minimum(np.searchsorted(own, nodes), len(own) - 1)
-                met = own[at] == nodes
-                found = known.take(pa.array(at[met])).combine_chunks()
-                texts = batch.column(1).filter(pa.array(met))
-                arrays = [pa.array(found.column(c).to_numpy()) for c in columns]
-                yield pa.RecordBatch.from_arrays([*arrays, texts], names=[*columns, "text"])
-
-    return signed.select("node", "text").mapInArrow(take, "node long, family long, blocks int, text string")
-
-
 def _verify(families: DataFrame, signed: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """Links between documents of a family that are near enough on their full sets."""
-    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    sized = families.join(signed.select("node", "n_shingles"), "node")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    # Saved first: while the members are few, Spark sends them to the texts and deals out no others.
+    families.join(sized.groupBy("family").agg(blocks.alias("blocks")), "family").write.parquet(folder)
+    members = signed.sparkSession.read.parquet(folder)
     tasks = (
-        _take_texts(signed, families.join(blocks, "family"), folder)
-        .withColumn("own", own)
+        signed.select("node", "text")
+        .join(members, "node")
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("node", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "text")
     )
@@ -193,31 +147,23 @@ def _verify(families: DataFrame, signed: DataFrame, size: int, percent: int, fol
     return tasks.groupBy("family", "low", "high").applyInPandas(link, "a long, b long")
 
 
-def group_near_duplicates(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """Add each document's near-duplicate group.
-
-    Documents are linked if the intersection of their shingle sets is ``percent`` hundredths of
-    the union or more; groups are what links connect. Adds ``n_shingles``, ``component_id`` (the
-    smallest key of the group) and ``first_of_group`` (true for one row of each group, one with
-    that key). Rows without words stand alone. Null keys count only where a group has no other.
-    Columns of the input with a result's name give way to the result.
-    """
-    results = {"n_shingles", "component_id", "first_of_group", "node", "set_hash", "bands"}
-    kept = [c for c in (keep or docs.columns) if c.lower() not in results]
-    spark = docs.sparkSession
-    folder = run_folder(spark, "near-duplicates")
+def _sign_rows(docs: DataFrame, key: str, text: str, size: int, kept: list[str], folder: str) -> DataFrame:
+    """Save each row with a number of its own and its signature; a kept text is saved once."""
+    own = text in kept
     source = docs.select(
         F.monotonically_increasing_id().alias("node"),
         F.struct(*(docs[f"`{c}`"] for c in kept)).alias("row"),
         F.col(key).alias("key"),
         F.col(text).alias("text"),
     )
-    map_texts(source, lambda texts: _sign(texts, size), SIGNED).write.parquet(folder)
-    signed = spark.read.parquet(folder)
+    results = ["node", "row", "key"] + ([] if own else ["text"])
+    map_texts(source, lambda texts: _sign(texts, size), SIGNED, keep=results).write.parquet(folder)
+    signed = docs.sparkSession.read.parquet(folder)
+    return signed.withColumn("text", F.col("row")[text]) if own else signed
+
 
+def _first_rows(signed: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+    """The first row of the group that each distinct set belongs to, as (``set_hash``, ``first_row``)."""
     # Copies share one node, that of their first row; only nodes are compared.
     first = F.min(F.struct(F.isnull("key").alias("missing"), "key", "node")).alias("first")
     classes = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("node").alias("node"), first)
@@ -226,7 +172,26 @@ def group_near_duplicates(
     groups = connected_components(links)
     placed = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = placed.groupBy("component").agg(F.min("first").alias("first_row"))
-    found = placed.select("set_hash", "component").join(firsts, "component").select("set_hash", "first_row")
+    return placed.select("set_hash", "component").join(firsts, "component").select("set_hash", "first_row")
+
+
+def group_near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Add each document's near-duplicate group.
+
+    Documents are linked if the intersection of their shingle sets is ``percent`` hundredths of
+    the union or more; groups are what links connect. Adds ``n_shingles``, ``component_id`` (the
+    smallest key of the group) and ``first_of_group`` (true for one row of each group, one with
+    that key). Rows without words stand alone. Null keys count only where a group has no other.
+    Columns of the input with a result's name give way to the result.
+    """
+    results = {"n_shingles", "component_id", "first_of_group"}
+    kept = [c for c in (keep or docs.columns) if c.lower() not in results]
+    folder = run_folder(docs.sparkSession, "near-duplicates")
+    signed = _sign_rows(docs, key, text, size, kept, folder)
+    found = _first_rows(signed, size, percent, folder)
     alone = F.col("first_row").isNull()
     return signed.join(found, "set_hash", "left").select(
         "row.*",
@@ -234,3 +199,20 @@ def group_near_duplicates(
         F.when(alone, F.col("key")).otherwise(F.col("first_row.key")).alias("component_id"),
         (alone | (F.col("node") == F.col("first_row.node"))).alias("first_of_group"),
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80
+) -> DataFrame:
+    """Keep one document of each near-duplicate group, the one with the smallest key, as it came.
+
+    Groups are those of ``group_near_duplicates``; rows without words all stay.
+    """
+    spark = docs.sparkSession
+    folder = run_folder(spark, "near-duplicates")
+    signed = _sign_rows(docs, key, text, size, docs.columns, folder)
+    found = _first_rows(signed, size, percent, folder)
+    others = signed.select("node", "set_hash").join(found, "set_hash").where("node != first_row.node")
+    # Saved first, so that Spark knows their size: while they are few, no document is moved.
+    others.select("node").write.parquet(f"{folder}-dropped")
+    return signed.join(spark.read.parquet(f"{folder}-dropped"), "node", "left_anti").select("row.*")

@@ -30,6 +30,7 @@ def write_pieces(
     folder: str,
     encode: Callable[[list[str | None]], list[bytes]],
     end_id: int,
+    vocabulary: int,
     capacity: int = 2048,
     key: str = "doc_id",
     text: str = "text",
@@ -38,9 +39,11 @@ def write_pieces(
 
     ``encode`` gives the 32-bit ids of each text of a list; ``end_id`` closes each document. All
     pieces but a document's first are full. A null or empty text is a piece of the end id alone.
-    ``task`` and ``task_rank`` number the pieces of each length within the task that made them.
+    ``ids`` are saved as little-endian integers of 16 bits if the vocabulary allows, else of 32;
+    ``ids_crc32`` is that of the 32-bit ids. ``task`` and ``task_rank`` number the pieces of each length within the task that made them.
     """
     end = np.uint32(end_id).tobytes()
+    narrow = vocabulary <= 1 << 16
     names = ["key", *(c.split()[0] for c in PIECES.split(", "))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +58,8 @@ def write_pieces(
                 while begin < total:
                     part = ids[4 * begin : 4 * stop]
                     length = stop - begin
-                    rows.append((i, piece, begin, length, part, zlib.crc32(part), task, seen[length]))
+                    saved = np.frombuffer(part, "<u4").astype("<u2").tobytes() if narrow else part
+                    rows.append((i, piece, begin, length, saved, zlib.crc32(part), task, seen[length]))
                     seen[length] += 1
                     begin, stop, piece = stop, stop + capacity, piece + 1
             which, *columns = zip(*rows, strict=True) if rows else [()] * 8
@@ -115,16 +119,20 @@ def plan_slots(histogram: dict[int, int], capacity: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[c.split()[0] for c in SLOTS.split(", ")])
 
 
-def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, folder: str, capacity: int = 2048) -> DataFrame:
     """Give every saved piece its ``sequence_id`` and the ``offset`` where it starts there.
 
+    ``folder`` takes a small table that says where each task's pieces of a length begin in rank.
+
     Sequences have no gaps. Equal lengths, repeated rows and null keys need no care: a piece's
     slot depends on its length and rank alone. No pieces make no sequences.
     """
     spark = pieces.sparkSession
     counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
-    bases = counts.select("length", "task", F.coalesce(before, F.lit(0)).alias("base"))
+    # Saved first, so that Spark knows its size: while it is small, no piece is moved.
+    counts.select("length", "task", F.coalesce(before, F.lit(0)).alias("base")).write.parquet(folder)
+    bases = spark.read.parquet(folder)
     histogram = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     slots = plan_slots(histogram, capacity)  # sized by the capacity, not by the documents
     plan = spark.createDataFrame([tuple(map(int, r)) for r in slots.itertuples(index=False)], SLOTS)

@@ -3,14 +3,56 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Words as runs of anything but ASCII white space.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Bytes of text worked on at a time; a longer text is taken alone.
+BYTES_AT_ONCE = 4_000_000
+
+Kept = TypeVar("Kept")
+_kept: dict[Hashable, object] = {}
+
+
+def kept_in_worker(name: Hashable, make: Callable[[], Kept]) -> Kept:
+    """What an operator keeps between the tasks of a Python worker, such as a tokenizer.
+
+    A worker serves one operator after another. Only what was asked for last stays, so the
+    memories of different operators don't add up.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
+class Remembered(dict):
+    """Values worked out once for each key, up to about twice ``most`` of them.
+
+    When ``most`` are known, they become the old ones. Old values that are asked for again come
+    back; the others are dropped when their turn comes.
+    """
+
+    def __init__(self, work_out: Callable[[Hashable], object], most: int):
+        super().__init__()
+        self.work_out, self.most, self.old = work_out, most, {}
+
+    def __missing__(self, key):
+        value = self.old.pop(key, None)
+        if value is None:
+            value = self.work_out(key)
+        if len(self) >= self.most:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
+        return value
 
 
 def map_texts(
@@ -45,7 +87,7 @@ def map_column(
     names = kept + added.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, column):
             columns = compute(batch.column(batch.schema.get_field_index(column)))
             arrays = [batch.column(batch.schema.get_field_index(c)) for c in kept]
             arrays += [
@@ -58,6 +100,20 @@ def map_column(
     return docs.select(*(docs[f"`{c}`"] for c in needed)).mapInArrow(run, schema)
 
 
+def by_size(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``BYTES_AT_ONCE`` of text in a column, or of one long text."""
+    for batch in batches:
+        texts = batch.column(batch.schema.get_field_index(column))
+        if not (pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type)):
+            yield batch
+            continue
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for low, high in zip(cuts, cuts[1:]):
+            yield batch.slice(low, high - low)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, for steps whose results are much larger than their input."""
     for batch in batches:

@@ -10,20 +10,19 @@ from __future__ import annotations
 
 import math
 import re
-from functools import lru_cache
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from creditmart.llm.texts import map_texts
+from creditmart.llm.texts import kept_in_worker, map_texts
 
 #: Words with the spaces before them, and line ends, which no piece of a vocabulary spans.
 WORD = re.compile(r"\n| *[^ \n]+| +")
 #: A character outside the vocabulary scores this much less than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts a task remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 
 class UnigramCounter:
@@ -70,9 +69,8 @@ class UnigramCounter:
         return [len(own) for own in words], [sum(map(self.known.__getitem__, own)) for own in words]
 
 
-@lru_cache(maxsize=2)
 def load_counter(path: str) -> UnigramCounter:
-    """A counter for the pieces of a sentencepiece file, kept between tasks.
+    """A counter for the pieces of a sentencepiece file.
 
     Its pieces are listed from the most frequent down, so by Zipf's law the logarithm of the
     place gives their log-probability.
@@ -87,4 +85,8 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", keep: lis
 
     Null and empty texts have none. ``model_path`` must be readable on every executor.
     """
-    return map_texts(docs, lambda texts: load_counter(model_path).count(texts), "n_words long, n_tokens long", text, keep)
+
+    def count(texts: list[str | None]) -> tuple[list[int], list[int]]:
+        return kept_in_worker((UnigramCounter, model_path), lambda: load_counter(model_path)).count(texts)
+
+    return map_texts(docs, count, "n_words long, n_tokens long", text, keep)

@@ -3,24 +3,11 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable
-from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-from creditmart.llm.chunks import ChunkEncoder
-
-
-class LearnedOnSight(dict):
-    """A dictionary that works out a missing value once."""
-
-    def __init__(self, work_out: Callable[[str], bytes]):
-        super().__init__()
-        self.work_out = work_out
-
-    def __missing__(self, key: str) -> bytes:
-        value = self[key] = self.work_out(key)
-        return value
+from creditmart.llm.chunks import REMEMBERED, ChunkEncoder
+from creditmart.llm.texts import Remembered, kept_in_worker
 
 
 class WordPieceEncoder(ChunkEncoder):
@@ -36,12 +23,8 @@ class WordPieceEncoder(ChunkEncoder):
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.tokenize = tokenizer.model.tokenize
         self.vocabulary = tokenizer.get_vocab_size()
-        self.known = LearnedOnSight(self._chunk)
-        self.words = LearnedOnSight(self._word)
-
-    def learn(self, texts: list[list[str]]) -> None:
-        if not self.known:
-            self.words.clear()
+        self.known = Remembered(self._chunk, REMEMBERED)
+        self.words = Remembered(self._word, REMEMBERED)
 
     def _chunk(self, chunk: str) -> bytes:
         # A comma or full stop after a letter or digit always stands apart.
@@ -53,7 +36,6 @@ class WordPieceEncoder(ChunkEncoder):
         return array("I", [token.id for token in self.tokenize(word)]).tobytes()
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> WordPieceEncoder:
-    """One encoder for each tokenizer file and worker process, kept between tasks."""
-    return WordPieceEncoder(path)
+    """The encoder of a tokenizer file, kept between tasks."""
+    return kept_in_worker((WordPieceEncoder, path), lambda: WordPieceEncoder(path))

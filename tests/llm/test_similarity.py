@@ -55,6 +55,8 @@ def test_groups_match_brute_force(spark, copies, size, block, monkeypatch):
 def test_repeated_and_null_keys(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "A b c"), (None, None)], "doc_id long, text string")
     rows = near_duplicates.group_near_duplicates(docs).collect()
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and kept.count() == sum(r.first_of_group for r in rows)
     assert sorted((r.component_id or 0, r.first_of_group) for r in rows) == [(0, True), (4, False), (4, False), (4, True)]
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
@@ -77,6 +79,16 @@ def test_fingerprints_follow_edits():
     assert edit_fingerprints.fingerprints(["", text, "x"])[1] == a
 
 
+def test_changes_count_wherever_they_are():
+    """Made-up texts of 200 characters with five of them changed at the start, in the middle or at the end."""
+    pick = random.Random(8)
+    texts = ["".join(pick.choices("abcdefgh  ", k=200)) for _ in range(200)]
+    before = edit_fingerprints.fingerprints(texts)
+    for at in (0, 97, 195):
+        after = edit_fingerprints.fingerprints([t[:at] + "QRSTU" + t[at + 5 :] for t in texts])
+        assert sum(a == b for a, b in zip(before, after)) <= 6
+
+
 def test_long_texts_are_walked_in_stretches(monkeypatch):
     monkeypatch.setattr(edit_fingerprints, "STRETCH", 100)
     text = "".join(random.Random(1).choices("abcdef ", k=950))

@@ -90,6 +90,8 @@ def test_languages_on_held_out_rows(spark, small):
 
 def test_no_labels_give_no_language():
     assert languages.fit([]).predict(["some text"]) == (["und"], [0.0])
+    model = languages.fit([("the cat", "en"), ("le chat", "fr")] * 5)
+    assert model.predict(["½ ²", "12 _", "é"])[0][:2] == ["und", "und"] and model.predict(["é"])[0] != ["und"]
 
 
 def test_licence_places_match_plain_search():

@@ -94,20 +94,23 @@ def test_hash_is_minimal_and_perfect():
     assert sorted(slots) == list(range(20_000))
 
 
-def test_packing(spark, docs):
-    pieces = packing.write_pieces(docs, run_folder(spark, "test-pieces"), encode, end_id=0, capacity=64)
-    rows = packing.pack(pieces, capacity=64).collect()
+@pytest.mark.parametrize("vocabulary", [1 << 16, 1 << 17])
+def test_packing(spark, docs, vocabulary):
+    width = 2 if vocabulary == 1 << 16 else 4
+    folder = run_folder(spark, "test-pieces")
+    pieces = packing.write_pieces(docs, folder, encode, end_id=0, vocabulary=vocabulary, capacity=64)
+    rows = packing.pack(pieces, f"{folder}-bases", capacity=64).collect()
     by_sequence = {}
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
-        assert r.offset == by_sequence.get(r.sequence_id, 0) and r.length == len(r.ids) // 4
+        assert r.offset == by_sequence.get(r.sequence_id, 0) and r.length == len(r.ids) // width
         by_sequence[r.sequence_id] = r.offset + r.length
     total = sum(len(r.text or "") + 1 for r in docs.collect())
     assert sum(by_sequence.values()) == total and max(by_sequence.values()) <= 64
     assert len(by_sequence) <= 1.05 * total / 64 + 1
     long = sorted((r for r in rows if r.doc_id == 1), key=lambda r: r.piece)
-    assert {r.length for r in long[1:]} == {64} and b"".join(bytes(r.ids) for r in long) == encode(["long text " * 3000])[0] + b"\0" * 4
-    empty = packing.write_pieces(docs.limit(0), run_folder(spark, "test-pieces"), encode, end_id=0)
-    assert packing.pack(empty).count() == 0
+    assert {r.length for r in long[1:]} == {64} and b"".join(bytes(r.ids) for r in long) == np.array([*map(ord, "long text " * 3000), 0], f"<u{width}").tobytes()
+    empty = packing.write_pieces(docs.limit(0), f"{folder}-empty", encode, end_id=0, vocabulary=vocabulary)
+    assert packing.pack(empty, f"{folder}-empty-bases").count() == 0
 
 
 def test_slot_plans_hold_every_piece_once():

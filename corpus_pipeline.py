@@ -47,8 +47,7 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest doc_id."""
-    grouped = near_duplicates.group_near_duplicates(_wrapped(docs), keep=["document"])
-    return grouped.where("first_of_group").select("document.*")
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -104,14 +104,19 @@ def by_size(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Recor
     """The same rows in batches of up to ``BYTES_AT_ONCE`` of text in a column, or of one long text."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index(column))
-        if not (pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type)):
-            yield batch
-            continue
-        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        known = pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type)
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) if known else np.zeros(len(texts))
         part = np.cumsum(sizes, dtype=np.int64) // BYTES_AT_ONCE
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for low, high in zip(cuts, cuts[1:]):
             yield batch.slice(low, high - low)
+        del batch, texts
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give unused memory back: Arrow keeps it for itself, and a machine has several workers."""
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -119,6 +124,8 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterato
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+        del batch
+        release_memory()
 
 
 def _arrow_type(kind: T.DataType) -> pa.DataType:

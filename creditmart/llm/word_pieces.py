@@ -11,7 +11,7 @@ from creditmart.llm.texts import Remembered, kept_in_worker
 
 
 class WordPieceEncoder(ChunkEncoder):
-    """Encodes texts with the library's normalizer, splitter and model, each distinct word once.
+    """Encodes texts with the library's normalizer, splitter and model, each distinct chunk once.
 
     Strings that look like special tokens are ordinary text, and none are added.
     """
@@ -24,16 +24,13 @@ class WordPieceEncoder(ChunkEncoder):
         self.tokenize = tokenizer.model.tokenize
         self.vocabulary = tokenizer.get_vocab_size()
         self.known = Remembered(self._chunk, REMEMBERED)
-        self.words = Remembered(self._word, REMEMBERED)
 
     def _chunk(self, chunk: str) -> bytes:
         # A comma or full stop after a letter or digit always stands apart.
         if chunk[-1:] in (",", ".") and chunk[-2:-1].isalnum():
             return self.known[chunk[:-1]] + self.known[chunk[-1]]
-        return b"".join([self.words[word] for word, _ in self.split(self.normalize(chunk))])
-
-    def _word(self, word: str) -> bytes:
-        return array("I", [token.id for token in self.tokenize(word)]).tobytes()
+        words = self.split(self.normalize(chunk))
+        return array("I", [token.id for word, _ in words for token in self.tokenize(word)]).tobytes()
 
 
 def encoder(path: str) -> WordPieceEncoder:

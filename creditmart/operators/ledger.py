@@ -127,12 +127,12 @@ LOAN_MONTH_COLUMNS = [
 LOAN_MONTH_ORDER = [("dpd", False, True), ("overdue_amt", False, True), ("paid_amt", True, True)]
 
 
-def loan_month_status(silver: DataFrame) -> DataFrame:
+def loan_month_status(silver: DataFrame, highest: str | None = None) -> DataFrame:
     """One row per loan and first-of-month date, with its delinquency bucket.
 
     Among several rows of a key the highest dpd wins, then the highest arrears, then the
-    lowest payment (NULLs lose each time); remaining ties are broken on the other columns so
-    the result is repeatable. The frame is hash-partitioned by ``loan_id`` so per-loan
+    lowest payment (NULLs lose each time); remaining ties go to the highest value of the column
+    ``highest``, if given, and are then broken on the other columns so the result is repeatable. The frame is hash-partitioned by ``loan_id`` so per-loan
     windows and aggregates built on it need no further shuffle.
     """
     month_rows = (
@@ -140,7 +140,8 @@ def loan_month_status(silver: DataFrame) -> DataFrame:
         .select(*LOAN_MONTH_COLUMNS)
         .repartition("loan_id")
     )
-    picked = pick_first(month_rows, ["loan_id", "snapshot_date"], LOAN_MONTH_ORDER)
+    order = LOAN_MONTH_ORDER + ([(highest, False, True)] if highest else [])
+    picked = pick_first(month_rows, ["loan_id", "snapshot_date"], order)
     return picked.withColumn("dpd_bucket", dpd_bucket("dpd"))
 
 

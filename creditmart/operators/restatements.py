@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditmart.functions.dates import utc_date
@@ -39,6 +41,26 @@ def merge_corrections(silver: DataFrame, latest: DataFrame) -> DataFrame:
     return kept.unionByName(latest.select(*silver.columns))
 
 
+def as_known(silver: DataFrame, corrections: DataFrame, days: list[date]) -> DataFrame:
+    """The silver ledger as it was known at the end of each of some days (UTC), under ``as_of``.
+
+    A ledger row is known from its snapshot date on, a typed correction from its arrival. Of a
+    key's corrections the latest known one counts; equal arrivals are decided by the columns in
+    order, ascending, NULLs last. All days are worked out in one pass.
+    """
+    columns, key = silver.columns, ["as_of", *LOAN_KEY]
+
+    def known(rows: DataFrame, since: Column) -> DataFrame:
+        day = F.explode(F.array(*[F.lit(d) for d in days])).alias("as_of")
+        return rows.withColumn("_since", since).select(day, "*").where("_since <= as_of").drop("_since")
+
+    latest = pick_first(
+        known(corrections, utc_date("received_at")).select("as_of", *columns, "received_at"), key, [("received_at", False, True)]
+    )
+    kept = known(silver, F.col("snapshot_date")).join(latest.select(*key), key, "left_anti")
+    return kept.select("as_of", *columns).unionByName(latest.select("as_of", *columns))
+
+
 def label_changes(old_labels: DataFrame, new_labels: DataFrame, label_def: str) -> DataFrame:
     """Loan-months whose highest label differs before and after corrections (NULL is a value)."""
     old = old_labels.groupBy(*LOAN_KEY).agg(F.max("label").alias("old_label"))

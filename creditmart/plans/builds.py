@@ -7,14 +7,17 @@ the month range defaults to the mart's full calendar.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from creditmart.functions.dates import month_list
 from creditmart.operators import labels as lab
 from creditmart.operators import ledger as led
+from creditmart.operators.schema import MONEY_COLUMNS, enforce_schema
 from creditmart.plans import layers
 from creditmart.plans.layers import FEEDS, FIRST_MONTH, LAST_MONTH
 from creditmart.plans.pipeline import (
@@ -25,10 +28,10 @@ from creditmart.plans.pipeline import (
     ledger_csv_snapshot,
     read_feature_store,
     read_label_store,
-    read_ledger_csv_snapshot,
+    save_report,
 )
 from creditmart.sources.sinks import write_partitions
-from creditmart.sources.tables import LEDGER, read_source, scan_all_snapshots
+from creditmart.sources.tables import LEDGER, read_csv, read_source, scan_all_snapshots
 from creditmart.sources.workspace import run_folder
 
 # Month ranges the label and feature pipelines run over by default.
@@ -52,8 +55,10 @@ def _written(spark: SparkSession, path: str, frame: DataFrame) -> DataFrame:
 
 def _bronze(spark: SparkSession, tables_dir: str, table: str, start=FIRST_MONTH, end=LAST_MONTH) -> DataFrame:
     source = read_source(spark, tables_dir, table)
-    path = f"{run_folder(spark, 'bronze')}/{table}"
-    ingest_bronze(source, path, month_list(start, end))
+    root = run_folder(spark, "bronze")
+    path = f"{root}/{table}"
+    counts = ingest_bronze(source, path, month_list(start, end))
+    save_report(spark, root, {"run_id": uuid.uuid4().hex, table: counts})
     return _written(spark, path, led.normalize_snapshot(source))
 
 
@@ -75,7 +80,7 @@ def bronze_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _bronze(spark, tables_dir, FEEDS["financials"][0])
 
 
-def _write_all(spark: SparkSession, frame: DataFrame, name: str, partition_by=("snapshot_date",)) -> DataFrame:
+def write_all(spark: SparkSession, frame: DataFrame, name: str, partition_by=("snapshot_date",)) -> DataFrame:
     """Write a whole table partitioned by ``partition_by`` and read it back."""
     path = f"{run_folder(spark, name)}/{name}"
     write_partitions(frame, path, [], partition_by=partition_by)
@@ -84,40 +89,40 @@ def _write_all(spark: SparkSession, frame: DataFrame, name: str, partition_by=("
 
 def silver_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ledger with delinquency columns (guarded variant), written by snapshot date."""
-    return _write_all(spark, layers.silver_loans(spark, tables_dir), "silver_loans")
+    return write_all(spark, layers.silver_loans(spark, tables_dir), "silver_loans")
 
 
 def silver_loans_zero_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ledger with the zero-filled delinquency variant, written by snapshot date."""
-    return _write_all(spark, layers.silver_loans(spark, tables_dir, "zero_filled"), "silver_loans")
+    return write_all(spark, layers.silver_loans(spark, tables_dir, "zero_filled"), "silver_loans")
 
 
 def silver_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_all(spark, layers.silver_feed(spark, tables_dir, "clickstream"), "silver_clickstream")
+    return write_all(spark, layers.silver_feed(spark, tables_dir, "clickstream"), "silver_clickstream")
 
 
 def silver_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_all(spark, layers.silver_feed(spark, tables_dir, "attributes"), "silver_attributes")
+    return write_all(spark, layers.silver_feed(spark, tables_dir, "attributes"), "silver_attributes")
 
 
 def silver_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_all(spark, layers.silver_feed(spark, tables_dir, "financials"), "silver_financials")
+    return write_all(spark, layers.silver_feed(spark, tables_dir, "financials"), "silver_financials")
 
 
 def label_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold label store (30 dpd at 6 months on book) over every snapshot date."""
-    return _write_all(spark, layers.label_store(spark, tables_dir), "label_store")
+    return write_all(spark, layers.label_store(spark, tables_dir), "label_store")
 
 
 def feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold feature store: one row per labelled customer and month, same-month features."""
-    return _write_all(spark, layers.feature_store(spark, tables_dir), "feature_store")
+    return write_all(spark, layers.feature_store(spark, tables_dir), "feature_store")
 
 
 def label_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label stores for thresholds 30/60/90 at 3/6/12 months on book, in one table."""
     grid = lab.label_grid(layers.silver_loans(spark, tables_dir))
-    return _write_all(spark, grid, "label_grid", partition_by=("label_def", "snapshot_date"))
+    return write_all(spark, grid, "label_grid", partition_by=("label_def", "snapshot_date"))
 
 
 def label_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,9 +133,27 @@ def label_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_label_store(spark, root, src["ledger"])
 
 
+def csv_sources(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
+    """The four raw feeds delivered as CSV, each a file or folder ``<csv_dir>/<name>.csv``.
+
+    Columns are found by the names in the header line, in any order.
+    """
+    out = {feed: read_csv(spark, f"{csv_dir}/{table}.csv") for feed, (table, _) in FEEDS.items()}
+    money = {c: DoubleType() for c in MONEY_COLUMNS}
+    return {"ledger": enforce_schema(read_csv(spark, f"{csv_dir}/{LEDGER}.csv"), money), **out}
+
+
 def feature_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature pipeline over its default range; returns the feature store as written."""
-    src = sources(spark, tables_dir)
+    return _feature_backfill(spark, sources(spark, tables_dir))
+
+
+def csv_feature_backfill_job(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The feature pipeline over its default range, from feeds delivered as CSV files."""
+    return _feature_backfill(spark, csv_sources(spark, csv_dir))
+
+
+def _feature_backfill(spark: SparkSession, src: dict[str, DataFrame]) -> DataFrame:
     root = run_folder(spark, "mart")
     feature_backfill(spark, src, root, *FEATURE_RANGE)
     return read_feature_store(spark, root, src)
@@ -157,4 +180,4 @@ def ledger_csv_snapshot_job(spark: SparkSession, tables_dir: str, snapshot_date:
     source = read_source(spark, tables_dir, LEDGER)
     out_dir = MartLayout(run_folder(spark, "mart")).ledger_csv
     path = ledger_csv_snapshot(source, out_dir, snapshot_date)
-    return read_ledger_csv_snapshot(spark, path, source.schema)
+    return read_csv(spark, path, source.schema)

@@ -58,8 +58,8 @@ def label_store(
     return lab.label_store(silver_loans(spark, tables_dir), dpd=dpd, mob=mob)
 
 
-def loan_month_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return led.loan_month_status(silver_loans(spark, tables_dir))
+def loan_month_status(spark: SparkSession, tables_dir: str, highest: str | None = None) -> DataFrame:
+    return led.loan_month_status(silver_loans(spark, tables_dir), highest)
 
 
 def bronze_feed(

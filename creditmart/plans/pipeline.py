@@ -21,7 +21,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from creditmart.functions.dates import month_list, month_spine
 from creditmart.operators import features as feat
@@ -30,7 +30,7 @@ from creditmart.operators import ledger as led
 from creditmart.operators.schema import NumericRule
 from creditmart.plans.layers import FEEDS, LABEL_DPD, LABEL_MOB
 from creditmart.sources.sinks import finish_times, record_event, write_partitions
-from creditmart.sources.tables import LEDGER, scan_all_snapshots, scan_snapshots
+from creditmart.sources.tables import CSV_OPTIONS, LEDGER, scan_all_snapshots, scan_snapshots
 
 
 @dataclass(frozen=True)
@@ -80,10 +80,32 @@ def ingest_bronze(source: DataFrame, path: str, months: list[date]) -> dict:
     try:
         result.update(obs.get)
     except Exception:
-        result["unparseable_dates"] = None
+        # Nothing landed, so the counts were lost with the empty plan; count in a pass of its own.
+        metrics = [c.alias(n) for n, c in led.bronze_metrics().items()]
+        result.update(led.normalize_snapshot(source).agg(*metrics).first().asDict())
     return result
 
 
+REPORT = "run_id string, table_name string, measure string, snapshot_date date, value long"
+
+
+def save_report(spark: SparkSession, root: str, report: dict) -> None:
+    """Keep what a run counted and which months it skipped beside the tables, in ``<root>/_reports``."""
+    run_id = report["run_id"]
+    rows = [
+        (run_id, table, measure, None, value)
+        for table, counts in report.items() if isinstance(counts, dict)
+        for measure, value in counts.items() if isinstance(value, int)
+    ]
+    rows += [(run_id, "feature_store", "skipped_month", month, None) for month in report.get("skipped_months", [])]
+    spark.createDataFrame(rows, REPORT).coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_reports")
+
+
+def read_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and skipped months of all runs that wrote to a mart."""
+    return spark.read.schema(REPORT).parquet(f"{root.rstrip('/')}/_reports")
+
+
 def _read_layer(spark: SparkSession, path: str, months: list[date], schema: StructType) -> DataFrame:
     return scan_snapshots(spark, path, months, schema=schema, columns=schema.fieldNames())
 
@@ -180,6 +202,7 @@ def label_backfill(
         [(silver, "silver")],
     )
     report["processed"] = {"bronze": todo_b, "silver": todo_s, "label_store": todo_g}
+    save_report(spark, root, report)
     return report
 
 
@@ -229,8 +252,7 @@ def feature_backfill(
     """
     layout = MartLayout(root.rstrip("/"))
     report = label_backfill(spark, sources["ledger"], root, start, end, resume=resume)
-    months = report["months"]
-    run_id = report["run_id"]
+    months, run_id, reported = report["months"], report["run_id"], set(report)
     stages = _Stages(spark, months, resume, run_id)
     upstream = _build_feeds(stages, layout, sources, report)
 
@@ -244,6 +266,7 @@ def feature_backfill(
     report["processed"]["feature_store"], report["feature_store"] = stages.run(
         layout.feature_store, "feature_store", lambda todo: build_feature_store(spark, layout, sources, todo), upstream
     )
+    save_report(spark, root, {k: v for k, v in report.items() if k == "run_id" or k not in reported})
     return report
 
 
@@ -333,17 +356,6 @@ def validate_snapshot_date(text: str) -> date:
         raise ValueError(f"{text!r} is not a calendar date") from exc
 
 
-CSV_OPTIONS = {
-    "header": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-    "multiLine": "true",
-    "escape": '"',
-}
-
-
 def ledger_csv_snapshot(source: DataFrame, out_dir: str, snapshot_date: str) -> str:
     """Land one date's raw ledger rows as a CSV snapshot with a header line.
 
@@ -357,17 +369,3 @@ def ledger_csv_snapshot(source: DataFrame, out_dir: str, snapshot_date: str) ->
     rows = source.where(F.col("snapshot_date") == F.lit(snapshot_date))
     rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
-
-
-def read_ledger_csv_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV snapshot back with the ledger's column types.
-
-    A quoted empty field is an empty text and a bare one is NULL. The reader tells them apart
-    only if they get different values, so an empty text is read as a NUL character first.
-    """
-    options = CSV_OPTIONS | {"emptyValue": "\0"}
-    read = spark.read.options(**options).schema(schema).csv(path)
-    texts = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
-    return read.select(*[
-        F.when(F.col(c) == "\0", "").otherwise(F.col(c)).alias(c) if c in texts else c for c in read.columns
-    ])

@@ -10,6 +10,7 @@ arrives out of order, changes nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from creditmart.sources.tables import RESTATEMENTS, read_source, scan_all_snapsh
 from creditmart.sources.workspace import run_folder
 
 APPLIED_AT = "restated_at"
+#: Days whose state of knowledge is kept for reports: the ends of the mart's calendar years.
+REPORT_DAYS = (date(2023, 12, 31), date(2024, 12, 31), date(2025, 12, 31))
 
 
 def mergeable_silver(silver: DataFrame) -> DataFrame:
@@ -129,5 +132,10 @@ def label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.label_changes(old, new, lab.label_definition(LABEL_DPD, LABEL_MOB))
 
 
+def silver_loans_as_known(spark: SparkSession, tables_dir: str, days: Sequence[date] = REPORT_DAYS) -> DataFrame:
+    """The silver loan table as it was known at the end of each year that was reported on."""
+    return rs.as_known(layers.silver_loans(spark, tables_dir), _corrections(spark, tables_dir), list(days))
+
+
 def restatement_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rs.restatement_lag_profile(read_source(spark, tables_dir, RESTATEMENTS))

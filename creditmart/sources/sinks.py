@@ -11,6 +11,7 @@ touched. Which months were written is learned during the same scan through an
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -93,6 +94,48 @@ def write_partitions(
     return result
 
 
+def replace_staged(df: DataFrame, path: str, parts: Sequence, partition_by: str = "snapshot_date") -> None:
+    """Replace the partitions ``parts`` of a table with rows worked out from the table itself.
+
+    The rows are saved beside the table first and published from there. If the job stops half-way,
+    ``finish_staged`` completes the replacement, so no row is lost.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{_staged(path)}/{run}")
+    listed = spark.createDataFrame([(p,) for p in parts], StructType([df.schema[partition_by]]))
+    listed.coalesce(1).write.parquet(f"{_staged(path)}/{run}{LISTED}")  # from here on it will be completed
+    _publish(spark, path, run)
+
+
+def finish_staged(spark: SparkSession, path: str) -> None:
+    """Complete replacements of a table's partitions that were staged in full but not published."""
+    if not path_exists(spark, _staged(path)):
+        return
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_staged(path))
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    names = {status.getPath().getName() for status in found}
+    for name in sorted(n for n in names if n.endswith(LISTED)):
+        run = name.removesuffix(LISTED)
+        listed_in_full = path_exists(spark, f"{_staged(path)}/{name}/_SUCCESS")
+        if listed_in_full and f"{run}{PUBLISHED}" not in names:
+            _publish(spark, path, run)
+
+
+LISTED, PUBLISHED = ".parts", ".published"
+
+
+def _staged(path: str) -> str:
+    return f"{path.rstrip('/')}/_staged"
+
+
+def _publish(spark: SparkSession, path: str, run: str) -> None:
+    listed = spark.read.parquet(f"{_staged(path)}/{run}{LISTED}")
+    write_partitions(
+        spark.read.parquet(f"{_staged(path)}/{run}"), path, [r[0] for r in listed.collect()], partition_by=listed.columns
+    )
+    listed.limit(0).write.parquet(f"{_staged(path)}/{run}{PUBLISHED}")
+
+
 MANIFEST = "_completed"
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Names of the raw feeds the mart ingests.
 LEDGER = "loan_ledger"
@@ -21,16 +21,31 @@ def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV export with a header line.
+#: How the mart writes and reads CSV: every value survives, and NULL stays apart from empty text.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "emptyValue": '""',
+    "multiLine": "true",
+    "escape": '"',
+}
 
-    With a schema the read is a single pass; without one Spark infers types, which costs an
-    extra pass over the file -- prefer a schema for large feeds.
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV files with a header line; without a schema every column is text.
+
+    A quoted empty field is an empty text and a bare one is NULL. The reader tells them apart
+    only if they get different values, so an empty text is read as a NUL character first. Texts
+    may hold line breaks, so a file is read by one task: deliver large feeds in many files.
     """
-    reader = spark.read.option("header", True)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    reader = spark.read.options(**(CSV_OPTIONS | {"emptyValue": "\0"}))
+    read = (reader.schema(schema) if schema else reader).csv(path)
+    texts = {f.name for f in read.schema.fields if isinstance(f.dataType, StringType)}
+    return read.select(*[
+        F.when(F.col(c) == "\0", "").otherwise(F.col(c)).alias(c) if c in texts else c for c in read.columns
+    ])
 
 
 def scan_all_snapshots(

@@ -32,7 +32,7 @@ from creditmart.operators.dedup import pick_first
 from creditmart.operators.features import clean_feed
 from creditmart.operators.schema import KEYS, NumericRule
 from creditmart.plans.restatement_jobs import apply_corrections
-from creditmart.sources.sinks import path_exists, write_partitions
+from creditmart.sources.sinks import finish_staged, path_exists, replace_staged, write_partitions
 from creditmart.sources.tables import scan_snapshots
 
 
@@ -114,10 +114,11 @@ def upsert_partitions(
     """Merge ``batch`` into the partitioned table at ``path``, rewriting touched partitions.
 
     ``resolve`` turns the union of existing and incoming rows into the rows to keep; it must
-    give the same result however often the same rows are merged. The merged partitions are
-    checkpointed before the write, which replaces what they were read from.
+    give the same result however often the same rows are merged. A merge that stops half-way loses
+    nothing: the merged rows are staged first, and the next merge completes it.
     """
     spark = batch.sparkSession
+    finish_staged(spark, path)
     parts = sorted(r[0] for r in batch.select(partition_col).distinct().collect())
     if not parts:
         return []
@@ -125,8 +126,7 @@ def upsert_partitions(
     if path_exists(spark, path):
         current = scan_snapshots_generic(spark, path, partition_col, parts, batch.schema)
         incoming = current.unionByName(batch)
-    merged = resolve(incoming).select(*batch.columns).checkpoint()
-    write_partitions(merged, path, parts, partition_by=(partition_col,))
+    replace_staged(resolve(incoming).select(*batch.columns), path, parts, partition_col)
     return parts
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from creditmart.operators import features as feat
 from creditmart.operators import quality as q
 from creditmart.plans import feature_reports, layers, quality_reports
-from creditmart.plans.pipeline import ledger_csv_snapshot, read_ledger_csv_snapshot
-from creditmart.sources.tables import LEDGER, read_source
+from creditmart.plans.pipeline import ledger_csv_snapshot
+from creditmart.sources.tables import LEDGER, read_csv, read_source
 
 
 def _keys(frame):
@@ -99,5 +99,5 @@ def test_csv_snapshot_keeps_empty_text_apart_from_null(spark, odd, tmp_path):
     others = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields[2:-1]]
     source = rows.select("loan_id", "Customer_ID", *others, F.lit("2023-01-01").alias("snapshot_date"))
     path = ledger_csv_snapshot(source, str(tmp_path), "2023-01-01")
-    read = read_ledger_csv_snapshot(spark, path, schema)
+    read = read_csv(spark, path, schema)
     assert {r.loan_id: r.Customer_ID for r in read.collect()} == {f"L{i}": t for i, t in enumerate(texts)}

@@ -16,8 +16,10 @@ from creditmart.plans.pipeline import (
     read_silver_loans,
     validate_snapshot_date,
 )
+from creditmart.sources import sinks
 from creditmart.sources.sinks import finish_times, write_partitions
 from creditmart.sources.workspace import run_folder
+from creditmart.streaming import jobs as streams
 
 import pytest
 
@@ -126,3 +128,35 @@ def test_snapshot_date_argument_is_validated():
     for bad in ("2023-1-1", "2023-02-30", "2023/01/01", " 2023-01-01"):
         with pytest.raises(ValueError):
             validate_snapshot_date(bad)
+
+
+def test_interrupted_upsert_loses_nothing(spark, tmp_path, monkeypatch):
+    """Made-up batches; the second stops after the old rows have gone, and comes again."""
+    path = str(tmp_path / "table")
+    batch = lambda *rows: spark.createDataFrame(rows, "id int, value int, bucket int")
+    latest = lambda rows: rows.groupBy("id", "bucket").agg(F.max("value").alias("value"))
+    streams.upsert_partitions(batch((1, 1, 0), (2, 1, 0), (3, 1, 1)), path, "bucket", latest)
+
+    def stop(rows, path, parts, partition_by):
+        write_partitions(rows.limit(0), path, parts, partition_by)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "write_partitions", stop)
+        with pytest.raises(InterruptedError):
+            streams.upsert_partitions(batch((2, 5, 0)), path, "bucket", latest)
+    assert spark.read.parquet(path).count() == 1
+    streams.upsert_partitions(batch((2, 5, 0)), path, "bucket", latest)
+    assert {tuple(r) for r in spark.read.parquet(path).select("id", "value").collect()} == {(1, 1), (2, 5), (3, 1)}
+
+
+def test_reports_outlive_the_run(spark, odd):
+    src, root = sources(spark, odd), run_folder(spark, "test")
+    report = pipeline.feature_backfill(spark, src, root, "2022-07-01", "2022-09-01")
+    saved = pipeline.read_reports(spark, root).collect()
+    assert report["skipped_months"] and sorted(r.snapshot_date for r in saved if r.measure == "skipped_month") == report["skipped_months"]
+    counts = {(r.table_name, r.measure): r.value for r in saved}
+    assert counts["bronze", "unparseable_dates"] > 0 and counts["bronze", "rows_read"] == src["ledger"].count()
+    # Nothing lands in a month long before the first; dropped dates are counted all the same.
+    nothing = pipeline.ingest_bronze(src["ledger"], f"{root}/none", [D(1990, 1, 1)])
+    assert nothing["unparseable_dates"] == counts["bronze", "unparseable_dates"]

@@ -18,12 +18,13 @@ from creditmart.llm.texts import map_texts
 
 RESULTS = "main_text string"
 
-#: Comments, whole elements without readable text, and single tags.
+#: Comments, whole elements without readable text, and single tags. A quote opens a value only after
+#: an equals sign, and a tag that never closes runs to the end of the page.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

@@ -166,3 +166,12 @@ def test_unigram_counts_match_the_library():
     texts = ["".join(pick.choices(["the", " of", "ing", " ", "\n", "é", "日", "a", "zq", "."], k=20)) for _ in range(300)]
     _, counts = counter.count(texts)
     assert counts == [len(library.encode(f" {text}").ids) for text in texts]
+
+
+def test_stray_quotes_and_unclosed_tags():
+    """Made-up markup errors: none reaches the text, and a long page of them takes no time."""
+    words = "the disc that was in the box is the one that we have had for a year"
+    page = f"<article><p title=\"a 5\" disc\">{words}</p><p data-x='a > b'>{words}.</p></article>"
+    assert main_text.main_text(page) == f"{words} {words}."
+    for tag in ("<a ", "</ ", "<script ", "<p title=\"", "<!"):
+        assert main_text.main_text(f"<article><p>{words}</p>" + tag * 300_000) == words

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditmart.operators import features as feat
@@ -101,3 +102,16 @@ def test_csv_snapshot_keeps_empty_text_apart_from_null(spark, odd, tmp_path):
     path = ledger_csv_snapshot(source, str(tmp_path), "2023-01-01")
     read = read_csv(spark, path, schema)
     assert {r.loan_id: r.Customer_ID for r in read.collect()} == {f"L{i}": t for i, t in enumerate(texts)}
+
+
+@pytest.mark.parametrize("feed", ["clickstream", "attributes", "financials"])
+def test_keys_of_a_feed_are_read_without_its_other_columns(spark, small, feed):
+    keys = layers.silver_feed(spark, small, feed).where("Customer_ID is not null").select("Customer_ID", "snapshot_date")
+    read = {a.name().lower() for a in _leaves(keys)}
+    assert read == {{"financials": "customerid"}.get(feed, "customer_id"), "snapshot_date"}
+
+
+def _leaves(df):
+    """Columns that ``df`` reads from its files."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [a for i in range(leaves.size()) for output in [leaves.apply(i).output()] for a in map(output.apply, range(output.size()))]

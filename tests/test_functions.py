@@ -1,6 +1,7 @@
 """Scalar rules on hand-made rows, with ANSI mode on and off."""
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,16 @@ def test_clean_then_number(spark, ansi):
     assert got == [52300.25, 10000.0, 34.0]
 
 
+def test_plain_texts_skip_the_patterns_unchanged(spark, ansi):
+    # Made-up texts of every kind of character that cleaning treats differently, in all short orders.
+    parts = ["a", "7", "_", " ", "p", "-", "\u00c2", "\u00f1", "\u00ef\u00bb\u00bf", "\u00a0", "\u200b", "$"]
+    inputs = ["".join(t) for n in range(1, 5) for t in itertools.product(parts, repeat=n)] + [None, ""]
+    df = spark.createDataFrame([(v,) for v in inputs], "v string")
+    by_steps = text.normalize_underscores(text.scrub_text("v"))
+    differs = df.where(~text.clean_text("v").eqNullSafe(by_steps) | ~text.clean_number("v").eqNullSafe(text.parse_numeric_text(by_steps)))
+    assert differs.collect() == []
+
+
 DELINQUENCY = [
     # snapshot, overdue, due, guarded missed, zero-filled missed, first missed, dpd, label
     (D(2023, 7, 1), 0.0, 0.0, 0, 0, None, 0, 0),

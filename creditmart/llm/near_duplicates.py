@@ -123,6 +123,22 @@ def _families(classes: DataFrame) -> DataFrame:
     return members.union(found.select("component", "component").distinct())
 
 
+def _only_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose ``node`` is among the members, found where they lie.
+
+    Every task gets a bitmap of the members, about one bit for each document, so that texts of the
+    others need not be dealt out for a join.
+    """
+    marks = members.groupBy(F.bitmap_bucket_number("node").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("node")).alias("bits")
+    )
+    at = F.bitmap_bit_position("node")
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    found = rows.withColumn("bucket", F.bitmap_bucket_number("node")).join(F.broadcast(marks), "bucket")
+    return found.where(marked).select(*rows.columns)
+
+
 def _verify(families: DataFrame, signed: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """Links between documents of a family that are near enough on their full sets."""
     sized = families.join(signed.select("node", "n_shingles"), "node")
@@ -131,7 +147,7 @@ def _verify(families: DataFrame, signed: DataFrame, size: int, percent: int, fol
     families.join(sized.groupBy("family").agg(blocks.alias("blocks")), "family").write.parquet(folder)
     members = signed.sparkSession.read.parquet(folder)
     tasks = (
-        signed.select("node", "text")
+        _only_members(signed.select("node", "text"), members)
         .join(members, "node")
         .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from creditmart.llm import edit_fingerprints, near_duplicates
 from creditmart.llm.components import connected_components
@@ -61,6 +62,20 @@ def test_repeated_and_null_keys(spark):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_of_other_documents_stay_where_they_are(spark):
+    node = F.monotonically_increasing_id().alias("node")
+    rows = spark.range(0, 70_000, 1, 3).select(node, F.col("id").cast("string").alias("text"))
+    members = rows.where("xxhash64(node) % 7 = 0 or text = '0'").select("node")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = near_duplicates._only_members(rows, members)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {r.node for r in found.collect()} == {r.node for r in members.collect()}
+    assert plan.count("Exchange hashpartitioning") == 1  # that of the bitmap
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 99), (98, 99), (98, 98), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
